@@ -1,0 +1,20 @@
+-- Distinct usable rows of the three movement tables, as views for the other reference queries.
+CREATE OR REPLACE TEMP VIEW u_stock AS
+SELECT DISTINCT * FROM stock_batches
+WHERE product_code IS NOT NULL AND batch_number IS NOT NULL AND qty IS NOT NULL AND qty >= 0
+  AND production_date IS NOT NULL AND NOT coalesce(expiration_date < production_date, false);
+CREATE OR REPLACE TEMP VIEW u_production AS
+SELECT DISTINCT * FROM production_orders
+WHERE product_code IS NOT NULL AND production_order_number IS NOT NULL AND qty IS NOT NULL
+  AND qty >= 0 AND production_date IS NOT NULL;
+CREATE OR REPLACE TEMP VIEW u_orders AS
+SELECT DISTINCT * FROM customer_orders
+WHERE product_code IS NOT NULL AND customer_order_number IS NOT NULL AND qty IS NOT NULL
+  AND qty >= 0 AND delivery_date IS NOT NULL;
+CREATE OR REPLACE TEMP VIEW u_production_expiry AS
+SELECT po.product_code, po.production_order_number, po.qty, po.production_date,
+       p.shelf_life_days,
+       CASE WHEN p.shelf_life_days >= 0
+            THEN CAST(po.production_date + CAST(p.shelf_life_days AS INTEGER) AS DATE) END
+         AS expiration_date
+FROM u_production po LEFT JOIN products p ON po.product_code = p.product_code;

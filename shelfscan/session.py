@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +34,31 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return builder.getOrCreate()
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for the Pandas-based scans).
+
+    Zips the installed package once per SparkContext and registers it with addPyFile, which
+    Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="shelfscan-pyfiles-"), "shelfscan.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    arc = os.path.join("shelfscan", os.path.relpath(full, pkg_dir))
+                    zf.write(full, arc)
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(id(sc))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
@@ -85,5 +113,5 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-__all__ = ["RECOMMENDED_CONF", "local_session", "shared_dir", "new_output_dir", "path_exists",
+__all__ = ["RECOMMENDED_CONF", "local_session", "ship_package", "shared_dir", "new_output_dir", "path_exists",
            "delete_path", "rename_path", "list_dirs"]

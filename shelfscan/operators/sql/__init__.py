@@ -1,4 +1,8 @@
-"""Reference SQL (DuckDB dialect) that states what some queries return, for tests."""
+"""Reference SQL (DuckDB dialect) stating what some queries return, used by the tests.
+
+Each `<query>.sql` is one SELECT over the four tables (as views named after them) and the
+shared CTEs of `common_ctes.sql`; `statement(name)` joins the two into one statement.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ def load(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def with_usable_views(name: str) -> str:
-    """A query's SQL preceded by the statements that define the usable-row views."""
-    return load("usable_movements") + "\n" + load(name)
+def statement(name: str) -> str:
+    """One executable DuckDB statement for a query: shared CTEs, then the query's SELECT."""
+    return ("WITH RECURSIVE\n" + load("common_ctes") + ",\nq AS (\n" + load(name)
+            + "\n)\nSELECT * FROM q")

@@ -12,7 +12,7 @@ import duckdb
 TABLES = ("products", "stock_batches", "production_orders", "customer_orders")
 
 
-def duck_connection(folder: str, tables=TABLES):
+def duck_connection(folder: str, tables=TABLES + ("part", "lineitem")):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in tables:

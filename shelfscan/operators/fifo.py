@@ -72,10 +72,22 @@ def with_scan_keys(ledger: DataFrame) -> DataFrame:
         .alias("measure"))
 
 
+_KERNEL_COLUMNS = [c for c in FIFO_COLUMNS if c != "transaction_date"] + ["day_key"]
+_KERNEL_SCHEMA = T.StructType([f for f in FIFO_SCHEMA.fields if f.name != "transaction_date"]
+                              + [T.StructField("day_key", T.IntegerType())])
+
+
 def _scan(df: DataFrame) -> DataFrame:
+    """Run the scan; the day travels to Python as an integer and the date is rebuilt in the
+    JVM, which avoids converting dates to Python objects and back."""
     ship_package(df.sparkSession)
-    cols = list(FIFO_COLUMNS)
-    return df.mapInPandas(lambda it: fifo_kernel.scan_partition(it, cols), FIFO_SCHEMA)
+    cols = list(_KERNEL_COLUMNS)
+    scanned = df.drop("transaction_date").mapInPandas(
+        lambda it: fifo_kernel.scan_partition(it, cols), _KERNEL_SCHEMA)
+    day = F.when(F.col("day_key") != F.lit(fifo_kernel.NO_DAY),
+                 F.date_from_unix_date("day_key"))
+    return scanned.select(*[day.alias(c) if c == "transaction_date" else F.col(c)
+                            for c in FIFO_COLUMNS])
 
 
 def _short_path(keyed: DataFrame) -> DataFrame:

@@ -153,24 +153,28 @@ def fifo_ledger(inputs: Inputs, usable: bool = False) -> DataFrame:
     u = inputs if usable else usable_inputs(inputs)
     zero = F.lit(0).cast("long")
 
-    def rows(df, ref, produced, ordered, waste, day, order):
-        return df.select("product_code", ref.alias("reference_number"),
-                         produced.alias("produced_qty"), ordered.alias("ordered_qty"),
-                         waste.alias("potential_waste_qty"), day.alias("transaction_date"),
-                         F.lit(order).alias("sort_order"))
-
-    stock, qty = u.stock_batches, F.col("qty")
-    prod = _expiring_production(u, usable=True)
-    orders = u.customer_orders
+    def row(ref, produced, ordered, waste, day, order):
+        return F.struct(ref.alias("reference_number"), produced.alias("produced_qty"),
+                        ordered.alias("ordered_qty"), waste.alias("potential_waste_qty"),
+                        day.alias("transaction_date"), F.lit(order).alias("sort_order"))
+
+    def receipt_and_expiry(df, ref_col, receipt_order):
+        # one scan and one de-duplication per table: both rows come from the same input row
+        ref, qty = F.col(ref_col), F.col("qty")
+        pair = F.array(row(ref, qty, zero, zero, F.col("production_date"), receipt_order),
+                       row(waste_label(ref), zero, zero, qty, F.col("expiration_date"),
+                           receipt_order + 3))
+        return df.select("product_code", F.inline(pair))
+
+    orders = u.customer_orders.select(
+        "product_code", F.col("customer_order_number").alias("reference_number"),
+        zero.alias("produced_qty"), F.col("qty").alias("ordered_qty"),
+        zero.alias("potential_waste_qty"), F.col("delivery_date").alias("transaction_date"),
+        F.lit(2).alias("sort_order"))
     return union_all(
-        rows(stock, F.col("batch_number"), qty, zero, zero, F.col("production_date"), 0),
-        rows(prod, F.col("production_order_number"), qty, zero, zero, F.col("production_date"), 1),
-        rows(orders, F.col("customer_order_number"), zero, qty, zero, F.col("delivery_date"), 2),
-        rows(stock, waste_label(F.col("batch_number")), zero, zero, qty,
-             F.col("expiration_date"), 3),
-        rows(prod, waste_label(F.col("production_order_number")), zero, zero, qty,
-             F.col("expiration_date"), 4),
-    )
+        receipt_and_expiry(u.stock_batches, "batch_number", 0),
+        receipt_and_expiry(_expiring_production(u, usable=True), "production_order_number", 1),
+        orders).select(*FIFO_LEDGER_COLUMNS)
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:

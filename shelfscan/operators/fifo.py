@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from shelfscan.operators import fifo_kernel
 from shelfscan.operators.ledger import fifo_ledger
-from shelfscan.session import ship_package
+from shelfscan.session import shared_dir, ship_package
 from shelfscan.sources.tables import Inputs
 
 # Timelines longer than this are split into chunks; also the target rows per chunk.
@@ -102,7 +102,8 @@ def _long_path(keyed: DataFrame, long_row_count: int, long_rows: int) -> DataFra
               .sortWithinPartitions(*_SCAN_ORDER)
               .withColumn("chunk_id", F.spark_partition_id()))
     # Cut lineage: chunk ids must not change between the passes below, and a lost executor
-    # must not trigger a re-sample of the range boundaries.
+    # must not trigger a re-sample of the range boundaries. Checkpoints go to the shared folder.
+    shared_dir(keyed.sparkSession)
     ranged = ranged.checkpoint(eager=True)
 
     sums = ranged.groupBy("product_code", "chunk_id").agg(

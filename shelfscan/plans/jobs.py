@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.operators import approx, bounds, fifo, naive, quality, reports, running, whatif
+from shelfscan.operators import (allocation, approx, bounds, fifo, naive, quality, reports, running,
+                                 whatif)
 from shelfscan.operators.ledger import (availability_ledger, expiry_ledger, fifo_ledger,
                                         production_expiry as expiry_of_production)
 from shelfscan.plans.storage import output_root, write_table
@@ -193,6 +194,18 @@ def waste_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return reports.waste_by_batch(_projection(spark, folder))
 
 
+def batch_sell_through(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock batch or production run: units sold, wasted and left at the projection's end."""
+    segments = allocation.consumption_segments(_projection(spark, folder))
+    return allocation.batch_sell_through(segments)
+
+
+def sold_stock_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the distribution of units sold over their age in days when sold."""
+    segments = allocation.consumption_segments(_projection(spark, folder))
+    return allocation.sold_stock_age(segments)
+
+
 def order_fill_status(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_fill_status(_projection(spark, folder))
 

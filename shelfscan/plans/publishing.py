@@ -16,7 +16,7 @@ from shelfscan.operators import fifo, quality, reports, running
 from shelfscan.operators.fifo import FIFO_COLUMNS
 from shelfscan.operators.ledger import fifo_ledger, is_usable, usable_inputs
 from shelfscan.plans.storage import output_root, publish, stage
-from shelfscan.session import delete_path, new_output_dir
+from shelfscan.session import delete_path, new_output_dir, shared_dir
 from shelfscan.sources.tables import SCHEMAS, Inputs, read_csv, read_inputs, write_csv
 
 PROJECTIONS = ("order_fulfilment_projection", "expiry_projection", "fifo_stock_projection")
@@ -91,6 +91,7 @@ def merge_new_rows(spark: SparkSession, inputs: Inputs, cutoff: dt.datetime, tab
         codes = df.where(is_usable(name)).select("product_code")
         touched = codes if touched is None else touched.unionByName(codes)
     touched = touched.distinct().select("product_code", _bucket(buckets))
+    shared_dir(spark)
     touched = touched.checkpoint(eager=True)
     if touched.isEmpty():
         return

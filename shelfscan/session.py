@@ -63,12 +63,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
     Checkpoints and written tables go here, never to a machine-local temporary folder.
-    The setting is read from the session; it must be set by whoever starts the session.
+    The setting is read from the session; on a cluster it must be set by whoever starts the
+    session.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder "
-                           "(sparkContext.setCheckpointDir) before running jobs that write")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder "
+                               "(sparkContext.setCheckpointDir) before running jobs that write")
+        # A single-machine session (tests, local runs) without the setting gets a fresh
+        # folder of its own; on a cluster the setting is required.
+        path = tempfile.mkdtemp(prefix="shelfscan-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -28,11 +28,14 @@ def carry_forward(df: DataFrame, key: str, order: list[str], columns: list[str],
 
     Rows are ordered by `order` (ascending) within `key`; the order must be unique per key.
     """
-    parts = max(1, math.ceil(df.count() / rows_per_chunk))
-    ranged = (df.repartitionByRange(parts, key, *order)
+    # The input is computed once: the row count and the range sampling both read the copy.
+    shared_dir(df.sparkSession)
+    base = df.checkpoint(eager=True)
+    parts = max(df.sparkSession.sparkContext.defaultParallelism,
+                math.ceil(base.count() / rows_per_chunk))
+    ranged = (base.repartitionByRange(parts, key, *order)
               .withColumn(_CHUNK, F.spark_partition_id()))
     # Chunk ids must not change between the summary and the fill, even after a lost executor.
-    shared_dir(df.sparkSession)
     ranged = ranged.checkpoint(eager=True)
 
     position = F.struct(*order)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from helpers import assert_same_rows, duck_connection, run_sql
@@ -41,10 +43,8 @@ def test_matches_reference_sql(small, name):
 
 
 def test_odd_rows_match_reference_sql(spark, data_dir):
-    folder = f"{data_dir}/../odd" if False else None
-    import os
-    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
-    odd = odd if os.path.isdir(odd) else os.path.join(data_dir, "odd")
+    """Tables with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     inputs = read_inputs(spark, odd)

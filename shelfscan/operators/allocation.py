@@ -93,7 +93,11 @@ def consumption_segments(projection: DataFrame, rows_per_chunk: int | None = Non
 
 
 def batch_sell_through(segments: DataFrame) -> DataFrame:
-    """Per batch: units sold, wasted and still on hand, and the share sold."""
+    """Per batch: units sold, wasted and still on hand, and the share sold.
+
+    A batch is one receipt step of the projection, so a reference received on two days gives
+    two rows, told apart by received_date. On hand means left at the end of the projection.
+    """
     def units(kind):
         return F.sum(F.when(F.col("kind") == kind, F.col("units")).otherwise(0))
     per_batch = segments.groupBy("product_code", "reference_number", "source", "received_date",

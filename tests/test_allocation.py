@@ -33,7 +33,7 @@ def _simulate(projection):
     for r in _steps(projection):
         q = queues[r.product_code]
         if r.p > 0:
-            key = (r.product_code, r.reference_number, r.sort_order)
+            key = (r.product_code, r.reference_number, r.sort_order, r.transaction_date)
             batches[key] = {"received": r.p, "sold": 0, "wasted": 0}
             q.append([key, r.transaction_date, r.p])
         for kind, amount in (("sold", r.s), ("wasted", r.w)):
@@ -57,7 +57,7 @@ def _check(projection, rows_per_chunk=None):
     expected_batches, expected_ages = _simulate(projection)
 
     source = {v: k for k, v in allocation.SOURCE_BY_SORT_ORDER.items()}
-    got = {(r.product_code, r.reference_number, source[r.source]):
+    got = {(r.product_code, r.reference_number, source[r.source], r.received_date):
            {"received": r.received_qty, "sold": r.sold_qty, "wasted": r.wasted_qty,
             "on_hand": r.on_hand_qty}
            for r in allocation.batch_sell_through(segments).collect()}
@@ -114,3 +114,20 @@ def test_carry_forward_across_chunks(spark):
             last[key] = v
         expected[(key, pos)] = last.get(key)
     assert got == expected
+
+
+def test_batch_totals_match_projection_on_odd_tables(spark, data_dir):
+    """On tables with NULLs, repeated rows and repeated keys, per-product sums of the batch
+    split equal the projection's final totals, and the unit simulation agrees."""
+    from shelfscan.operators import reports
+    from shelfscan.sources.tables import read_inputs
+
+    proj = fifo.fifo_stock_projection(read_inputs(spark, f"{data_dir}/odd"))
+    _check(proj)
+    per_batch = allocation.batch_sell_through(allocation.consumption_segments(proj))
+    sums = per_batch.groupBy("product_code").agg(
+        F.sum("received_qty").alias("produced_qty"), F.sum("sold_qty").alias("sold_qty"),
+        F.sum("wasted_qty").alias("waste_qty"), F.sum("on_hand_qty").alias("final_stock"))
+    totals = reports.product_totals(proj).where(F.col("produced_qty") > 0).select(
+        "product_code", "produced_qty", "sold_qty", "waste_qty", "final_stock")
+    assert sorted(map(tuple, sums.collect())) == sorted(map(tuple, totals.collect()))

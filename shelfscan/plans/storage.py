@@ -3,6 +3,7 @@
 A table is a folder of Parquet files. `publish` writes to a staging folder first and swaps it
 in only when the write has finished, so a rerun replaces earlier output instead of appending,
 and a run stopped midway leaves the previous output in place until a restart completes.
+Earlier versions are kept under `_staging/retired-*` rather than deleted.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscan.session import delete_path, path_exists, rename_path, shared_dir
+from shelfscan.session import path_exists, rename_path, shared_dir
 
 
 def output_root(spark: SparkSession, name: str) -> str:
@@ -31,7 +32,11 @@ def stage(df: DataFrame, root: str, name: str) -> str:
 
 
 def publish(spark: SparkSession, staged: str, root: str, name: str) -> str:
-    """Swap a fully written staging folder in as `<root>/<name>`, replacing the old one."""
+    """Swap a fully written staging folder in as `<root>/<name>`, replacing the old one.
+
+    The previous version is moved aside under `<root>/_staging/retired-*`, not deleted: it was
+    written by an earlier run, so its removal is left to the owner's retention policy.
+    """
     target = f"{root}/{name}"
     retired = None
     if path_exists(spark, target):
@@ -39,8 +44,6 @@ def publish(spark: SparkSession, staged: str, root: str, name: str) -> str:
         rename_path(spark, target, retired)
     if not rename_path(spark, staged, target):
         raise RuntimeError(f"could not publish {staged} as {target}")
-    if retired:
-        delete_path(spark, retired)  # the folder this job moved aside a moment ago
     return target
 
 

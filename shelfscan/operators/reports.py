@@ -219,7 +219,11 @@ def order_fill_status(proj: DataFrame) -> DataFrame:
 
 
 def product_stock_report(proj: DataFrame, product_code: str) -> DataFrame:
-    """One product's projection in timeline order (the filter reaches the scan of each input)."""
+    """One product's rows of a projection, in timeline order.
+
+    The projection's scan is opaque to the optimizer, so to read only one product's rows, give
+    it `Inputs.for_product(code)` as jobs.product_stock_report does.
+    """
     return (proj.where(F.col("product_code") == F.lit(product_code))
             .orderBy(F.col("transaction_date").asc_nulls_last(), "sort_order",
                      "reference_number"))

@@ -212,12 +212,17 @@ def order_fill_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_stock_report(spark: SparkSession, folder: str,
                          product_code: str | None = None) -> DataFrame:
-    """One product's projection in timeline order; by default the busiest product."""
+    """One product's projection in timeline order; by default the busiest product.
+
+    Only that product's rows are read and projected: each product's projection depends on its
+    own rows alone.
+    """
     inputs = read_inputs(spark, folder)
     if product_code is None:
         top = reports.longest_timelines(fifo_ledger(inputs), 1).first()
         product_code = top["product_code"] if top else ""
-    return reports.product_stock_report(fifo.fifo_stock_projection(inputs), product_code)
+    one = inputs.for_product(product_code)
+    return reports.product_stock_report(fifo.fifo_stock_projection(one), product_code)
 
 
 def longest_timelines(spark: SparkSession, folder: str) -> DataFrame:

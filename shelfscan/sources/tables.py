@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PRODUCTS_SCHEMA = T.StructType([
@@ -71,6 +72,12 @@ class Inputs:
         current.update(tables)
         return Inputs(**current)
 
+    def for_product(self, product_code: str) -> "Inputs":
+        """The rows of one product in every table; the filter reaches each Parquet scan."""
+        keep = F.col("product_code") == F.lit(product_code)
+        return Inputs(products=self.products.where(keep),
+                      **{name: df.where(keep) for name, df in self.movements().items()})
+
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one planning table `<folder>/<name>.<fmt>` with its declared schema."""

@@ -127,3 +127,17 @@ def test_plan_has_no_row_at_a_time_python(spark, data_dir):
     proj = fifo.fifo_stock_projection(read_inputs(spark, f"{data_dir}/sf0.001"))
     plan = proj._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "MapInPandas" in plan
+
+
+def test_one_product_projection_equals_filtered_projection(spark):
+    stock = [("x", "b1", 10, d("2024-01-01"), d("2024-01-05")),
+             ("y", "b2", 4, d("2024-01-01"), d("2024-01-03"))]
+    orders = [("x", "o1", 6, d("2024-01-02")), ("y", "o2", 9, d("2024-01-02")),
+              ("x", "o3", 7, d("2024-01-06"))]
+    inputs = make_inputs(spark, products=[("x", "ex", 4), ("y", "why", 2)], stock=stock,
+                         orders=orders)
+    cols = ["reference_number", "sold_qty", "missed_sales_qty", "waste_qty", "stock"]
+    alone = fifo.fifo_stock_projection(inputs.for_product("x"))
+    together = fifo.fifo_stock_projection(inputs).where(F.col("product_code") == "x")
+    assert timeline(alone, *cols) == timeline(together, *cols)
+    assert alone.select("product_code").distinct().collect()[0][0] == "x"

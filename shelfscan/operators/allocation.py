@@ -124,3 +124,24 @@ def sold_stock_age(segments: DataFrame) -> DataFrame:
     return dist.select("product_code", "age_days", "units_sold",
                        (F.col("units_sold") / total).alias("share_of_units"),
                        (F.sum("units_sold").over(upto) / total).alias("cumulative_share"))
+
+
+SHELF_LIFE_COLUMNS = ["shelf_life_days", "products", "batches", "received_qty", "sold_qty",
+                      "wasted_qty", "on_hand_qty", "sell_through", "waste_rate"]
+
+
+def sell_through_by_shelf_life(per_batch: DataFrame, products: DataFrame) -> DataFrame:
+    """Batch sell-through and waste rate grouped by the product's shelf life in days.
+
+    Compares short-lived with long-lived goods. Batches of products missing from the products
+    table fall under a NULL shelf life. Rates are of units received.
+    """
+    shelf = products.select("product_code", "shelf_life_days")
+    grouped = per_batch.join(shelf, "product_code", "left").groupBy("shelf_life_days").agg(
+        F.countDistinct("product_code").alias("products"), F.count("*").alias("batches"),
+        *[F.sum(c).alias(c) for c in ("received_qty", "sold_qty", "wasted_qty", "on_hand_qty")])
+    return grouped.select(
+        *SHELF_LIFE_COLUMNS[:-2],
+        (F.col("sold_qty") / F.col("received_qty")).alias("sell_through"),
+        (F.col("wasted_qty") / F.col("received_qty")).alias("waste_rate"),
+    ).orderBy(F.col("shelf_life_days").asc_nulls_last())

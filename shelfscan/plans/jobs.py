@@ -206,6 +206,14 @@ def sold_stock_age(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.sold_stock_age(segments)
 
 
+def sell_through_by_shelf_life(spark: SparkSession, folder: str) -> DataFrame:
+    """Sell-through and waste rate of batches grouped by their product's shelf life."""
+    inputs = read_inputs(spark, folder)
+    segments = allocation.consumption_segments(fifo.fifo_stock_projection(inputs))
+    return allocation.sell_through_by_shelf_life(allocation.batch_sell_through(segments),
+                                                 inputs.products)
+
+
 def order_fill_status(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_fill_status(_projection(spark, folder))
 

@@ -131,3 +131,37 @@ def test_batch_totals_match_projection_on_odd_tables(spark, data_dir):
     totals = reports.product_totals(proj).where(F.col("produced_qty") > 0).select(
         "product_code", "produced_qty", "sold_qty", "waste_qty", "final_stock")
     assert sorted(map(tuple, sums.collect())) == sorted(map(tuple, totals.collect()))
+
+
+def test_sell_through_by_shelf_life_adds_up_batches(spark):
+    # Two products share a shelf life, one has its own, and one is missing from products.
+    stock = [("a", "s1", 5, d("2024-01-01"), d("2024-01-04")),
+             ("b", "t1", 7, d("2024-01-01"), d("2024-01-03")),
+             ("c", "u1", 3, d("2024-01-01"), None),
+             ("z", "v1", 2, d("2024-01-01"), None)]
+    orders = [("a", "o1", 3, d("2024-01-02")), ("b", "o2", 9, d("2024-01-02")),
+              ("c", "o3", 1, d("2024-01-05")), ("z", "o4", 1, d("2024-01-02"))]
+    products = [("a", "apple", 3), ("b", "bread", 3), ("c", "cake", 9)]
+    inputs = make_inputs(spark, products=products, stock=stock, orders=orders)
+    per_batch = allocation.batch_sell_through(
+        allocation.consumption_segments(fifo.fifo_stock_projection(inputs)))
+    shelf = {"a": 3, "b": 3, "c": 9}
+    expected = defaultdict(lambda: {"products": set(), "batches": 0, "received": 0,
+                                    "sold": 0, "wasted": 0, "on_hand": 0})
+    for r in per_batch.collect():
+        e = expected[shelf.get(r.product_code)]
+        e["products"].add(r.product_code)
+        e["batches"] += 1
+        e["received"] += r.received_qty
+        e["sold"] += r.sold_qty
+        e["wasted"] += r.wasted_qty
+        e["on_hand"] += r.on_hand_qty
+    got = allocation.sell_through_by_shelf_life(per_batch, inputs.products).collect()
+    assert [r.shelf_life_days for r in got] == [3, 9, None]
+    for r in got:
+        e = expected[r.shelf_life_days]
+        assert (r.products, r.batches, r.received_qty, r.sold_qty, r.wasted_qty,
+                r.on_hand_qty) == (len(e["products"]), e["batches"], e["received"], e["sold"],
+                                   e["wasted"], e["on_hand"])
+        assert r.sell_through == pytest.approx(e["sold"] / e["received"])
+        assert r.waste_rate == pytest.approx(e["wasted"] / e["received"])

@@ -16,6 +16,8 @@ segments, so no task ever holds a product's whole history.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,3 +147,25 @@ def sell_through_by_shelf_life(per_batch: DataFrame, products: DataFrame) -> Dat
         (F.col("sold_qty") / F.col("received_qty")).alias("sell_through"),
         (F.col("wasted_qty") / F.col("received_qty")).alias("waste_rate"),
     ).orderBy(F.col("shelf_life_days").asc_nulls_last())
+
+
+STOCK_ON_HAND_AGE_COLUMNS = ["product_code", "age_days", "units_on_hand", "share_of_units"]
+
+
+def stock_age_on_hand(segments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per product, units on hand at the end of `as_of` by their age in days on that day.
+
+    A unit is on hand if its batch was received on or before `as_of` and it was not sold or
+    wasted by then (undated consumption comes last, so it counts as still on hand). Each
+    segment is consumed in one step, so it is either wholly on hand or wholly gone.
+    """
+    day = F.lit(as_of)
+    held = segments.where((F.col("received_date") <= day) & (
+        (F.col("kind") == "on_hand") | F.col("consumed_date").isNull()
+        | (F.col("consumed_date") > day)))
+    dist = held.groupBy("product_code",
+                        F.datediff(day, F.col("received_date")).alias("age_days")).agg(
+        F.sum("units").alias("units_on_hand"))
+    total = F.sum("units_on_hand").over(Window.partitionBy("product_code"))
+    return dist.select("product_code", "age_days", "units_on_hand",
+                       (F.col("units_on_hand") / total).alias("share_of_units"))

@@ -206,6 +206,13 @@ def sold_stock_age(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.sold_stock_age(segments)
 
 
+def stock_age_on_hand(spark: SparkSession, folder: str,
+                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per product, units on hand at the end of `as_of` by age in days."""
+    segments = allocation.consumption_segments(_projection(spark, folder))
+    return allocation.stock_age_on_hand(segments, as_of)
+
+
 def sell_through_by_shelf_life(spark: SparkSession, folder: str) -> DataFrame:
     """Sell-through and waste rate of batches grouped by their product's shelf life."""
     inputs = read_inputs(spark, folder)

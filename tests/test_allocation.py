@@ -165,3 +165,31 @@ def test_sell_through_by_shelf_life_adds_up_batches(spark):
                                    e["wasted"], e["on_hand"])
         assert r.sell_through == pytest.approx(e["sold"] / e["received"])
         assert r.waste_rate == pytest.approx(e["wasted"] / e["received"])
+
+
+def test_stock_age_on_hand_adds_up_to_stock_as_of(spark, data_dir):
+    """On tables with NULLs, repeated rows and repeated keys, units on hand by age add up to
+    the projection's stock after the last event of the day."""
+    import datetime as dt
+
+    from shelfscan.operators import reports
+    from shelfscan.sources.tables import read_inputs
+
+    proj = fifo.fifo_stock_projection(read_inputs(spark, f"{data_dir}/odd"))
+    segments = allocation.consumption_segments(proj)
+    for as_of in (dt.date(2024, 6, 30), dt.date(2025, 6, 30)):
+        ages = allocation.stock_age_on_hand(segments, as_of)
+        assert ages.where(F.col("age_days") < 0).count() == 0
+        got = {r.product_code: r.units for r in ages.groupBy("product_code")
+               .agg(F.sum("units_on_hand").alias("units")).collect()}
+        want = {r.product_code: r.stock
+                for r in reports.stock_as_of_date(proj, as_of).collect() if r.stock}
+        assert got == want
+
+
+def test_stock_age_on_hand_sample(spark):
+    proj = fifo.fifo_stock_projection(cupcake_inputs(spark))
+    segments = allocation.consumption_segments(proj)
+    rows = allocation.stock_age_on_hand(segments, d("2024-08-08")).collect()
+    # Stock after 2024-08-08 is 15 units, all from the run received on 2024-08-07.
+    assert [(r.age_days, r.units_on_hand) for r in rows] == [(1, 15)]

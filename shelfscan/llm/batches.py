@@ -12,6 +12,17 @@ from pyspark.sql.types import StructType
 from shelfscan.session import ship_package
 
 
+# About as many bytes of a batch are turned into Python objects at a time.
+PART_BYTES = 8_000_000
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, PART_BYTES * batch.num_rows // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def append_columns(df: DataFrame, inputs: list[str], outputs: str,
                    make: Callable[[], Callable[..., tuple]],
                    keep: list[str] | None = None) -> DataFrame:
@@ -33,7 +44,7 @@ def append_columns(df: DataFrame, inputs: list[str], outputs: str,
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = to_arrow_schema(added).types
         row_function = make()
-        for batch in batches:
+        for batch in _parts(batches):
             columns = row_function(*[c.to_pylist() for c in batch.columns[width:]])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:width],

@@ -27,9 +27,9 @@ SPLIT = regex.compile(
 # A space between two other white-space characters, or at the end after one, may share a match
 # with what stands before it.
 TANGLED = regex.compile(r"\s \s|\s $")
-# Chunks kept per Python worker, about 200 bytes each.
-CACHED_CHUNKS = 1_000_000
-CACHED_PAIRS = 1_000_000
+# Chunks and pairs kept per Python worker, which lives on between tasks; about 200 bytes each.
+CACHED_CHUNKS = 300_000
+CACHED_PAIRS = 300_000
 # Characters encoded at a time.
 GROUP_CHARS = 8_000_000
 

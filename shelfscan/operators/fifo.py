@@ -4,34 +4,24 @@ Waste causes missed sales and missed sales cause waste, so the two are solved to
 least solution of the two bound equations is a two-sided reflection of stock between 0 and the
 units still alive, computed in one ordered pass per product (see `fifo_kernel`).
 
-Physical plan:
-
-* Ordinary products (timelines up to `long_rows` rows) are hash-partitioned by product and
-  sorted within partitions; an Arrow-batched numpy scan then processes many products per
-  batch. One shuffle, no per-product Python call.
-* Products with longer timelines (the busiest products, which grow with the data) are
-  range-partitioned on the full timeline key, so one product spreads over many partitions of
-  about `long_rows` rows each. The partitions are checkpointed, each is reduced to a small
-  transfer function, the functions are chained per product (a table with at most two rows per
-  partition, broadcast), and every partition is then scanned in parallel from its start state.
-  No task ever holds more than one chunk of a product.
+Physical plan: rows of one product, day and kind form a step, of which a product has at most five
+a day, however busy it is. The steps are sorted within their product and scanned by numpy in Arrow
+batches. Each row's own values follow from the state before its step and the running sums within
+it, so no task ever holds the rows of a whole product.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscan.operators import fifo_kernel
 from shelfscan.operators.ledger import fifo_ledger
-from shelfscan.session import shared_dir, ship_package
+from shelfscan.session import ship_package
 from shelfscan.sources.tables import Inputs
 
-# Timelines longer than this are split into chunks; also the target rows per chunk.
-DEFAULT_LONG_ROWS = 250_000
+ORDER_ROW, EXPIRY_ROWS = 2, (3, 4)
 
 FIFO_COLUMNS = ["product_code", "reference_number", "sort_order", "transaction_date",
                 "produced_qty", "ordered_qty", "potential_waste_qty", "sold_qty",
@@ -46,141 +36,68 @@ FIFO_SCHEMA = T.StructType([
     *[T.StructField(c, T.LongType()) for c in FIFO_COLUMNS[4:]],
 ])
 
-_SCAN_ORDER = ["product_code", "day_key", "sort_order", "reference_number", "measure"]
-
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("chunk_id", T.IntegerType()),
-    T.StructField("product_code", T.StringType()),
-    *[T.StructField(c, T.LongType()) for c in ("s_lo", "m_lo", "w_lo", "s_hi", "m_hi", "w_hi")],
-])
-
-_START_SCHEMA = T.StructType([
-    T.StructField("product_code", T.StringType()),
-    T.StructField("chunk_id", T.IntegerType()),
-    *[T.StructField(c, T.LongType()) for c in ("start_p", "start_o", "start_e", "start_s",
-                                                "start_m", "start_w")],
-    T.StructField("start_cont", T.BooleanType()),
-])
-
-
-def with_scan_keys(ledger: DataFrame) -> DataFrame:
-    """Add the integer day (undated rows last) and the row's one non-zero measure."""
-    return ledger.select(
-        *ledger.columns,
-        F.coalesce(F.unix_date("transaction_date"), F.lit(fifo_kernel.NO_DAY)).alias("day_key"),
-        (F.col("produced_qty") + F.col("ordered_qty") + F.col("potential_waste_qty"))
-        .alias("measure"))
-
-
+_STEP = ["product_code", "day_key", "sort_order"]
+_MEASURES = ["produced_qty", "ordered_qty", "potential_waste_qty"]
 _KERNEL_COLUMNS = [c for c in FIFO_COLUMNS if c != "transaction_date"] + ["day_key"]
 _KERNEL_SCHEMA = T.StructType([f for f in FIFO_SCHEMA.fields if f.name != "transaction_date"]
                               + [T.StructField("day_key", T.IntegerType())])
 
 
-def _scan(df: DataFrame) -> DataFrame:
-    """Run the scan; the day travels to Python as an integer and the date is rebuilt in the
-    JVM, which avoids converting dates to Python objects and back."""
-    ship_package(df.sparkSession)
-    cols = list(_KERNEL_COLUMNS)
-    scanned = df.drop("transaction_date").mapInPandas(
-        lambda it: fifo_kernel.scan_partition(it, cols), _KERNEL_SCHEMA)
-    day = F.when(F.col("day_key") != F.lit(fifo_kernel.NO_DAY),
-                 F.date_from_unix_date("day_key"))
-    return scanned.select(*[day.alias(c) if c == "transaction_date" else F.col(c)
-                            for c in FIFO_COLUMNS])
-
-
-def _short_path(keyed: DataFrame) -> DataFrame:
-    parted = keyed.repartition("product_code").sortWithinPartitions(*_SCAN_ORDER)
-    return _scan(parted)
-
-
-def _long_path(keyed: DataFrame, long_row_count: int, long_rows: int) -> DataFrame:
-    parts = max(1, math.ceil(long_row_count / long_rows))
-    ranged = (keyed.repartitionByRange(parts, "product_code", "day_key", "sort_order",
-                                       "reference_number")
-              .sortWithinPartitions(*_SCAN_ORDER)
-              .withColumn("chunk_id", F.spark_partition_id()))
-    # Cut lineage: chunk ids must not change between the passes below, and a lost executor
-    # must not trigger a re-sample of the range boundaries. Checkpoints go to the shared folder.
-    shared_dir(keyed.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
-
-    sums = ranged.groupBy("product_code", "chunk_id").agg(
-        F.sum("produced_qty").alias("sum_p"), F.sum("ordered_qty").alias("sum_o"),
-        F.sum("potential_waste_qty").alias("sum_e"))
-    before = (Window.partitionBy("product_code").orderBy("chunk_id")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sums.select(
-        "product_code", "chunk_id",
-        F.coalesce(F.sum("sum_p").over(before), F.lit(0)).alias("p_off"),
-        F.coalesce(F.sum("sum_o").over(before), F.lit(0)).alias("o_off"),
-        F.coalesce(F.sum("sum_e").over(before), F.lit(0)).alias("e_off"),
-        (F.col("sum_p") - F.col("sum_o")).alias("delta"))
-    # At most two product segments per partition: a broadcast of bounded size.
-    offsets = offsets.checkpoint(eager=True)
-
-    probe_in = ranged.join(F.broadcast(offsets.select(
-        "product_code", "chunk_id", F.col("p_off").alias("start_p"),
-        F.col("o_off").alias("start_o"), F.col("e_off").alias("start_e"))),
-        ["product_code", "chunk_id"])
-    probe_in = probe_in.select(*probe_in.columns, F.lit(0).cast("long").alias("start_s"),
-                               F.lit(0).cast("long").alias("start_m"),
-                               F.lit(0).cast("long").alias("start_w"),
-                               F.lit(True).alias("start_cont"))
-    summaries = probe_in.mapInPandas(fifo_kernel.summarize_partition, _SUMMARY_SCHEMA)
-    chained = (summaries.join(offsets, ["product_code", "chunk_id"])
-               .groupBy("product_code").applyInPandas(fifo_kernel.chain_chunks, _START_SCHEMA))
-    chained = chained.checkpoint(eager=True)
-    final_in = ranged.join(F.broadcast(chained), ["product_code", "chunk_id"], "left")
-    return _scan(final_in)
-
-
-def long_products(counts: DataFrame, long_rows: int) -> list[tuple[str, int]]:
-    """Products whose ledger holds more than `long_rows` rows, with their row counts.
-
-    The list is bounded by total rows / long_rows, so it is safe to bring to the driver.
-    """
-    rows = counts.where(F.col("rows") > long_rows).collect()
-    return [(r["product_code"], int(r["rows"])) for r in rows]
-
-
-def ledger_row_counts(inputs: Inputs) -> DataFrame:
-    """Upper bound of each product's ledger length, from the product code column alone."""
-    parts = [inputs.stock_batches.select("product_code", F.lit(2).alias("n")),
-             inputs.production_orders.select("product_code", F.lit(2).alias("n")),
-             inputs.customer_orders.select("product_code", F.lit(1).alias("n"))]
-    unioned = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return unioned.groupBy("product_code").agg(F.sum("n").alias("rows"))
-
-
-def project_ledger(ledger: DataFrame, long_rows: int = DEFAULT_LONG_ROWS,
-                   long: list[tuple[str, int]] | None = None) -> DataFrame:
+def _solve_steps(keyed: DataFrame) -> DataFrame:
+    """The cumulative values before each step, and whether it is its product's first."""
+    ship_package(keyed.sparkSession)
+    columns = list(_KERNEL_COLUMNS)
+    steps = (keyed.groupBy(*_STEP).agg(*[F.sum(c).alias(c) for c in _MEASURES])
+             .withColumn("reference_number", F.lit("")))
+    solved = (steps.repartition("product_code").sortWithinPartitions(*_STEP)
+              .mapInPandas(lambda it: fifo_kernel.scan_partition(it, columns), _KERNEL_SCHEMA))
+    # The scan leaves a product's first change NULL; everything starts from 0 there.
+    return solved.select(
+        *_STEP, F.col("missed_sales_qty").isNull().alias("is_first"),
+        (F.col("rt_produced") - F.col("produced_qty")).alias("from_produced"),
+        (F.col("rt_ordered") - F.col("ordered_qty")).alias("from_ordered"),
+        (F.col("rt_potential_waste") - F.col("potential_waste_qty")).alias("from_potential"),
+        F.coalesce(F.col("rt_missed_sales") - F.col("missed_sales_qty"), F.lit(0)).alias("from_missed"),
+        F.coalesce(F.col("rt_waste") - F.col("waste_qty"), F.lit(0)).alias("from_waste"))
+
+
+def project_ledger(ledger: DataFrame) -> DataFrame:
     """Exact FIFO projection of a three-measure ledger (columns of `fifo_ledger`).
 
-    `long` lists products to run through the chunked path, with their row counts; when None
-    it is found by counting the ledger.
+    Rows without a product code belong to no timeline and are left out.
     """
-    keyed = with_scan_keys(ledger.where(F.col("product_code").isNotNull()))
-    if long is None:
-        long = long_products(keyed.groupBy("product_code").agg(F.count("*").alias("rows")),
-                             long_rows)
-    if not long:
-        return _short_path(keyed)
-    codes = [c for c, _ in long]
-    short = keyed.where(~F.col("product_code").isin(codes))
-    longs = keyed.where(F.col("product_code").isin(codes))
-    total = sum(n for _, n in long)
-    return _short_path(short).unionByName(_long_path(longs, total, long_rows))
-
-
-def fifo_stock_projection(inputs: Inputs, usable: bool = False,
-                          long_rows: int = DEFAULT_LONG_ROWS) -> DataFrame:
+    keyed = ledger.where(F.col("product_code").isNotNull()).withColumn(
+        "day_key", F.coalesce(F.unix_date("transaction_date"), F.lit(fifo_kernel.NO_DAY)))
+    rows = keyed.join(_solve_steps(keyed), _STEP)
+    so_far = (Window.partitionBy(*_STEP).orderBy("reference_number")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    for start, measure, total in zip(("from_produced", "from_ordered", "from_potential"), _MEASURES,
+                                     ("rt_produced", "rt_ordered", "rt_potential_waste"), strict=True):
+        rows = rows.withColumn(total, F.col(start) + F.sum(measure).over(so_far))
+    # Within a step of orders only missed sales can grow, within one of expiries only waste.
+    missed = F.when(F.col("sort_order") == ORDER_ROW, F.greatest(
+        "from_missed", F.col("rt_ordered") + F.col("from_waste") - F.col("rt_produced")))
+    waste = F.when(F.col("sort_order").isin(*EXPIRY_ROWS), F.greatest(
+        "from_waste", F.col("rt_potential_waste") + F.col("from_missed") - F.col("rt_ordered")))
+    rows = (rows.withColumn("rt_missed_sales", F.coalesce(missed, "from_missed"))
+            .withColumn("rt_waste", F.coalesce(waste, "from_waste")))
+    row_order = Window.partitionBy(*_STEP).orderBy(
+        "reference_number", F.col("produced_qty") + F.col("ordered_qty") + F.col("potential_waste_qty"))
+    for total, start, change in (("rt_missed_sales", "from_missed", "missed_sales_qty"),
+                                 ("rt_waste", "from_waste", "waste_qty")):
+        before = F.coalesce(F.lag(total).over(row_order), F.when(~F.col("is_first"), F.col(start)))
+        rows = rows.withColumn(change, F.col(total) - before)
+    return (rows.withColumn("sold_qty", F.col("ordered_qty") - F.col("missed_sales_qty"))
+            .withColumn("rt_sold", F.col("rt_ordered") - F.col("rt_missed_sales"))
+            .withColumn("stock", F.col("rt_produced") - F.col("rt_sold") - F.col("rt_waste"))
+            .select(*FIFO_COLUMNS))
+
+
+def fifo_stock_projection(inputs: Inputs, usable: bool = False) -> DataFrame:
     """Per product and event: units sold, missed, wasted and left under FIFO with expiry.
 
     Exact least solution, no round cap. Cumulative values are shared by rows tied on
     (day, sort_order, reference); per-row changes are NULL on a product's first row, and
     among tied rows the one with the smaller measure takes the change.
     """
-    long = long_products(ledger_row_counts(inputs), long_rows)
-    return project_ledger(fifo_ledger(inputs, usable), long_rows, long)
+    return project_ledger(fifo_ledger(inputs, usable))

@@ -256,64 +256,3 @@ def _finish_frame(out: pd.DataFrame, output_columns) -> pd.DataFrame:
     out["sold_qty"] = out["ordered_qty"].astype("Int64") - out["missed_sales_qty"]
     return out[list(output_columns)]
 
-
-def summarize_partition(batches, probes=(-BIG, BIG)):
-    """mapInPandas body for chunks: per (chunk, product) the end state from each probe start.
-
-    Each probe treats every product segment as a continuation from the given stock level with
-    the segment's cumulative offsets. Yields one row per segment with, per probe, stock,
-    missed and wasted units at the segment's end.
-    """
-    scanners = [FifoScanner() for _ in probes]
-    last: dict = {}
-
-    def record(i, out):
-        if out is None or len(out) == 0:
-            return
-        ends = out.drop_duplicates(subset=["chunk_id", "product_code"], keep="last")
-        for r in ends.itertuples(index=False):
-            key = (r.chunk_id, r.product_code)
-            entry = last.setdefault(key, [None] * len(probes))
-            entry[i] = (r.stock, r.rt_missed_sales - r.start_m, r.rt_waste - r.start_w)
-
-    for pdf in batches:
-        for i, probe in enumerate(probes):
-            probe_pdf = pdf.copy()
-            probe_pdf["start_s"] = probe
-            probe_pdf["start_m"] = 0
-            probe_pdf["start_w"] = 0
-            probe_pdf["start_cont"] = True
-            record(i, scanners[i].feed(probe_pdf))
-    for i in range(len(probes)):
-        record(i, scanners[i].finish())
-    rows = []
-    for (chunk, product), ends in last.items():
-        (s_lo, m_lo, w_lo), (s_hi, m_hi, w_hi) = ends
-        rows.append((chunk, product, s_lo, m_lo, w_lo, s_hi, m_hi, w_hi))
-    yield pd.DataFrame(rows, columns=["chunk_id", "product_code", "s_lo", "m_lo", "w_lo", "s_hi",
-                                      "m_hi", "w_hi"])
-
-
-def chain_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """applyInPandas body, one product: start state of each chunk from the chunk summaries.
-
-    A chunk maps a start stock s to clamp(s + delta, s_lo, s_hi); its missed units are
-    m0 + max(0, c_lo - s) and its waste w0 + max(0, s - c_hi), with the constants read off the
-    two probe runs. Chunks are chained in order from stock 0.
-    """
-    pdf = pdf.sort_values("chunk_id")
-    s, m_off, w_off = 0, 0, 0
-    out = []
-    for i, r in enumerate(pdf.itertuples(index=False)):
-        out.append((r.product_code, r.chunk_id, r.p_off, r.o_off, r.e_off, s, m_off, w_off, i > 0))
-        m0, w0 = int(r.m_hi), int(r.w_lo)
-        c_lo = int(r.m_lo) - m0 - BIG
-        c_hi = BIG - (int(r.w_hi) - w0)
-        m = m0 + max(0, c_lo - s)
-        w = w0 + max(0, s - c_hi)
-        s = min(max(s + int(r.delta), int(r.s_lo)), int(r.s_hi))
-        m_off += m
-        w_off += w
-    return pd.DataFrame(out, columns=["product_code", "chunk_id", "start_p", "start_o",
-                                      "start_e", "start_s", "start_m", "start_w",
-                                      "start_cont"])

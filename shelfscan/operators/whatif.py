@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.expressions import utc_date
-from shelfscan.operators.fifo import (DEFAULT_LONG_ROWS, ledger_row_counts, long_products,
-                                      project_ledger)
+from shelfscan.operators.fifo import project_ledger
 from shelfscan.operators.ledger import DATE_COLUMN, fifo_ledger, usable_inputs
 from shelfscan.operators.reports import product_totals
 from shelfscan.sources.tables import Inputs
@@ -32,16 +31,14 @@ def _compare(base: DataFrame, whatif: DataFrame) -> DataFrame:
     return b.join(w, "product_code", "full").select(*COMPARE_COLUMNS)
 
 
-def _scenario(inputs: Inputs, edit, long_rows: int) -> DataFrame:
+def _scenario(inputs: Inputs, edit) -> DataFrame:
     ledger = fifo_ledger(inputs)
-    long = long_products(ledger_row_counts(inputs), long_rows)
-    base = product_totals(project_ledger(ledger, long_rows, long))
-    whatif = product_totals(project_ledger(edit(ledger), long_rows, long))
+    base = product_totals(project_ledger(ledger))
+    whatif = product_totals(project_ledger(edit(ledger)))
     return _compare(base, whatif)
 
 
-def shelf_life_what_if(inputs: Inputs, extra_days: int,
-                       long_rows: int = DEFAULT_LONG_ROWS) -> DataFrame:
+def shelf_life_what_if(inputs: Inputs, extra_days: int) -> DataFrame:
     """Totals if every batch kept `extra_days` more days, next to the current totals."""
     if extra_days < 0:
         raise ValueError("extra_days must be >= 0")
@@ -51,11 +48,10 @@ def shelf_life_what_if(inputs: Inputs, extra_days: int,
         return ledger.withColumn("transaction_date", F.when(
             expiry, F.date_add("transaction_date", extra_days)).otherwise(F.col("transaction_date")))
 
-    return _scenario(inputs, edit, long_rows)
+    return _scenario(inputs, edit)
 
 
-def production_delay_what_if(inputs: Inputs, delay_days: int,
-                             long_rows: int = DEFAULT_LONG_ROWS) -> DataFrame:
+def production_delay_what_if(inputs: Inputs, delay_days: int) -> DataFrame:
     """Totals if every production run (and its expiry) came `delay_days` later."""
     if delay_days < 0:
         raise ValueError("delay_days must be >= 0")
@@ -65,7 +61,7 @@ def production_delay_what_if(inputs: Inputs, delay_days: int,
         return ledger.withColumn("transaction_date", F.when(
             prod, F.date_add("transaction_date", delay_days)).otherwise(F.col("transaction_date")))
 
-    return _scenario(inputs, edit, long_rows)
+    return _scenario(inputs, edit)
 
 
 def known_at(inputs: Inputs, moment: dt.datetime) -> Inputs:
@@ -75,12 +71,10 @@ def known_at(inputs: Inputs, moment: dt.datetime) -> Inputs:
                              for name, df in inputs.movements().items()})
 
 
-def projection_as_known_at(inputs: Inputs, moment: dt.datetime,
-                           long_rows: int = DEFAULT_LONG_ROWS) -> DataFrame:
+def projection_as_known_at(inputs: Inputs, moment: dt.datetime) -> DataFrame:
     """Per product, the FIFO totals computed from rows recorded by `moment`."""
     past = known_at(inputs, moment)
-    long = long_products(ledger_row_counts(past), long_rows)
-    return product_totals(project_ledger(fifo_ledger(past), long_rows, long))
+    return product_totals(project_ledger(fifo_ledger(past)))
 
 
 def _late(table: str):
@@ -94,7 +88,7 @@ def without_late_rows(inputs: Inputs) -> Inputs:
     return u.replace(**{name: df.where(~_late(name)) for name, df in u.movements().items()})
 
 
-def late_row_projection_impact(inputs: Inputs, long_rows: int = DEFAULT_LONG_ROWS) -> DataFrame:
+def late_row_projection_impact(inputs: Inputs) -> DataFrame:
     """Products whose totals change because of late rows, with totals with and without them.
 
     Only products with late rows are projected a second time.
@@ -106,14 +100,12 @@ def late_row_projection_impact(inputs: Inputs, long_rows: int = DEFAULT_LONG_ROW
         late_counts = c if late_counts is None else late_counts.unionByName(c)
     late_counts = late_counts.groupBy("product_code").agg(F.sum("n").alias("late_rows"))
     touched = late_counts.select("product_code")
-    long = long_products(ledger_row_counts(inputs), long_rows)
 
     with_all = product_totals(project_ledger(
-        fifo_ledger(u, usable=True).join(touched, "product_code", "left_semi"), long_rows, long))
+        fifo_ledger(u, usable=True).join(touched, "product_code", "left_semi")))
     reduced = without_late_rows(inputs)
     without = product_totals(project_ledger(
-        fifo_ledger(reduced, usable=True).join(touched, "product_code", "left_semi"),
-        long_rows, long))
+        fifo_ledger(reduced, usable=True).join(touched, "product_code", "left_semi")))
     z = F.lit(0).cast("long")
     out = (late_counts.join(with_all.alias("a"), "product_code", "left")
            .join(without.alias("b"), "product_code", "left")

@@ -137,49 +137,3 @@ def test_random_ledgers_match_fixed_point():
                 assert (r["rt_produced"], r["rt_ordered"], r["rt_potential_waste"]) == (p, o, e)
                 assert (r["rt_missed_sales"], r["rt_waste"]) == (m, w), (trial, code, r)
                 assert r["stock"] == p - o + m - w >= 0
-
-
-def test_chunk_transfer_functions_compose():
-    """Splitting a timeline at arbitrary step boundaries gives the same result."""
-    rng = random.Random(11)
-    for trial in range(150):
-        rows = random_rows(rng, products=1, events=60)
-        pdf = ledger_frame(rows)
-        whole = run_kernel(pdf)
-        steps = (pdf[["day_key", "sort_order", "reference_number"]]
-                 .ne(pdf[["day_key", "sort_order", "reference_number"]].shift()).any(axis=1))
-        starts = list(np.flatnonzero(steps.to_numpy()))
-        cuts = sorted(rng.sample(starts, min(len(starts), 4)))
-        chunk = np.zeros(len(pdf), dtype=np.int32)
-        for c in cuts[1:]:
-            chunk[c:] += 1
-        pdf["chunk_id"] = chunk
-        sums = pdf.groupby("chunk_id")[["produced_qty", "ordered_qty", "potential_waste_qty"]].sum()
-        offs = sums.cumsum().shift(fill_value=0)
-        summary_rows = []
-        for cid, part in pdf.groupby("chunk_id"):
-            part = part.reset_index(drop=True)
-            part["start_p"] = offs.loc[cid, "produced_qty"]
-            part["start_o"] = offs.loc[cid, "ordered_qty"]
-            part["start_e"] = offs.loc[cid, "potential_waste_qty"]
-            for c in ("start_s", "start_m", "start_w"):
-                part[c] = 0
-            part["start_cont"] = True
-            summary_rows.append(next(fifo_kernel.summarize_partition(iter([part]))))
-        summ = pd.concat(summary_rows, ignore_index=True)
-        summ["p_off"] = offs.loc[summ.chunk_id, "produced_qty"].to_numpy()
-        summ["o_off"] = offs.loc[summ.chunk_id, "ordered_qty"].to_numpy()
-        summ["e_off"] = offs.loc[summ.chunk_id, "potential_waste_qty"].to_numpy()
-        summ["delta"] = (sums.loc[summ.chunk_id, "produced_qty"].to_numpy()
-                         - sums.loc[summ.chunk_id, "ordered_qty"].to_numpy())
-        chained = fifo_kernel.chain_chunks(summ)
-        parts = []
-        for cid, part in pdf.groupby("chunk_id"):
-            part = part.reset_index(drop=True)
-            st = chained[chained.chunk_id == cid].iloc[0]
-            for c in fifo_kernel.STATE_COLUMNS:
-                part[c] = st[c]
-            parts.append(run_kernel(part))
-        pieced = pd.concat(parts, ignore_index=True)
-        cols = ["rt_missed_sales", "rt_waste", "stock", "missed_sales_qty", "waste_qty"]
-        pd.testing.assert_frame_equal(whole[cols], pieced[cols], check_dtype=False)

@@ -3,9 +3,13 @@ published sample timeline and on edge cases."""
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
 from builders import cupcake_inputs, d, make_inputs, timeline
+from fifo_reference import iterate_bounds, step_key
 from shelfscan.operators import bounds, fifo, naive, running
 from shelfscan.operators.ledger import fifo_ledger
 
@@ -52,12 +56,68 @@ def test_fifo_sample_timeline(spark):
     assert first["missed_sales_qty"] is None and first["sold_qty"] is None
 
 
-def test_fifo_chunked_path_matches(spark, data_dir):
-    from shelfscan.sources.tables import read_inputs
-    inputs = read_inputs(spark, f"{data_dir}/sf0.001")
-    whole = fifo.fifo_stock_projection(inputs)
-    chunked = fifo.fifo_stock_projection(inputs, long_rows=40)
-    assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
+def test_rows_without_product_code_change_nothing_else(spark):
+    stock = [("x", "b1", 10, d("2024-01-01"), d("2024-01-05"))]
+    orders = [("x", "o1", 6, d("2024-01-02"))]
+    lost = [(None, f"o{i}", 1, d("2024-01-02")) for i in range(50)]
+    alone = fifo.fifo_stock_projection(make_inputs(spark, stock=stock, orders=orders))
+    among = fifo.fifo_stock_projection(make_inputs(spark, stock=stock, orders=orders + lost))
+    assert sorted(map(tuple, among.collect()), key=str) == sorted(map(tuple, alone.collect()), key=str)
+    assert alone.count() == 3
+
+
+def random_inputs(spark, seed):
+    """Made-up products with tied, undated and out-of-order batches."""
+    rng = random.Random(seed)
+
+    def day(n):
+        return d("2024-01-01") + dt.timedelta(days=n)
+
+    products = [(f"p{i}", "made up", rng.choice([0, 2, 5, None])) for i in range(30)]
+    stock, production, orders = [], [], []
+    for code, _, _ in products:
+        for _ in range(rng.randint(0, 25)):
+            made, qty, ref = rng.randint(0, 12), rng.randint(1, 9), f"r{rng.randint(0, 6)}"
+            kind = rng.randrange(4)
+            if kind == 0:
+                expires = rng.choice([None, day(made + rng.randint(0, 5))])
+                stock.append((code, ref, qty, day(made), expires))
+            elif kind == 1:
+                production.append((code, ref, qty, day(made)))
+            else:
+                orders.append((code, ref, qty, day(made)))
+    return make_inputs(spark, products, stock, production, orders)
+
+
+def expected_bounds(inputs, rounds=None):
+    """(product, step) to the cumulative values that iterating the two equations gives."""
+    ledger = {}
+    for row in fifo_ledger(inputs).collect():
+        ledger.setdefault(row["product_code"], []).append(row.asDict())
+    return {(code, key): values for code, rows in ledger.items()
+            for key, values in iterate_bounds(rows, rounds)[0].items()}
+
+
+def test_random_ledgers_match_the_iterated_bounds(spark):
+    inputs = random_inputs(spark, 12)
+    expected = expected_bounds(inputs)
+    found = fifo.fifo_stock_projection(inputs).collect()
+    assert len(found) == fifo_ledger(inputs).count()
+    for row in found:
+        values = tuple(row[c] for c in ("rt_produced", "rt_ordered", "rt_potential_waste",
+                                        "rt_missed_sales", "rt_waste"))
+        assert values == expected[row["product_code"], step_key(row.asDict())]
+
+
+def test_each_round_of_the_trace_matches_the_iteration(spark):
+    inputs = random_inputs(spark, 13)
+    trace = bounds.lower_bound_trace(inputs).collect()
+    expected = {k: expected_bounds(inputs, k) for k in range(1, bounds.MAX_ROUNDS + 1)}
+    for row in (r for r in trace if r["recursion_depth"]):
+        key = row["product_code"], step_key(row.asDict())
+        assert (row["lb_rt_missed_sales"], row["lb_rt_waste"]) == expected[row["recursion_depth"]][key][3:]
+    last = {(r["product_code"], r["recursion_depth"]) for r in bounds.final_lower_bounds(inputs).collect()}
+    assert last == {(c, max(r["recursion_depth"] for r in trace if r["product_code"] == c)) for c, _ in last}
 
 
 def _cap_case(spark):

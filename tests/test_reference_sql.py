@@ -7,7 +7,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck_connection, run_sql
-from shelfscan.operators import bounds, fifo, running
+from shelfscan.operators import bounds, running
 from shelfscan.operators import sql as reference_sql
 from shelfscan.operators.ledger import (availability_ledger, expiry_ledger, fifo_ledger,
                                         production_expiry)
@@ -21,11 +21,7 @@ QUERIES = {
     "order_fulfilment_projection": running.order_fulfilment_projection,
     "expiry_projection": running.expiry_projection,
     "cumulative_shortfall": running.cumulative_shortfall,
-    "fifo_stock_projection": fifo.fifo_stock_projection,
-    "fifo_stock_projection_capped": bounds.fifo_stock_projection_capped,
     "initial_lower_bounds": bounds.initial_lower_bounds,
-    "lower_bound_trace": bounds.lower_bound_trace,
-    "final_lower_bounds": bounds.final_lower_bounds,
 }
 
 
@@ -49,5 +45,5 @@ def test_odd_rows_match_reference_sql(spark, data_dir):
         pytest.skip("no odd tables")
     inputs = read_inputs(spark, odd)
     con = duck_connection(odd)
-    for name in ("fifo_stock_projection", "order_fulfilment_projection", "expiry_projection"):
+    for name in ("order_fulfilment_projection", "expiry_projection"):
         assert_same_rows(QUERIES[name](inputs), run_sql(con, reference_sql.statement(name)))

@@ -262,17 +262,26 @@ def decode(ids: bytes, vocabulary: Vocabulary) -> bytes:
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids",
-                 keep: list[str] | None = None) -> DataFrame:
+                 decoded: str | None = None, keep: list[str] | None = None) -> DataFrame:
     """Adds the ids of each whole text as a binary of little-endian 32-bit integers.
 
+    With `decoded`, a column of that name holds the bytes that the ids decode to. This takes one
+    pass through Python, where `decode_ids` after it would take two in the same task.
+
     `ranks_path` is the vocabulary file, readable on every executor. Special tokens are never
     produced. A NULL text is encoded as an empty one, which has no ids.
     """
     def make():
-        encoder = _encoder(ranks_path)
-        return lambda texts: (encoder.encode(texts),)
+        encoder, vocabulary = _encoder(ranks_path), _vocabulary(ranks_path)
+
+        def encode(texts: list[str | None]) -> tuple:
+            found = encoder.encode(texts)
+            return (found, [decode(f, vocabulary) for f in found]) if decoded else (found,)
+
+        return encode
 
-    return append_columns(docs, [text], f"`{ids}` binary", make, keep)
+    outputs = f"`{ids}` binary" + (f", `{decoded}` binary" if decoded else "")
+    return append_columns(docs, [text], outputs, make, keep)
 
 
 def decode_ids(docs: DataFrame, ranks_path: str, ids: str = "ids", output: str = "decoded",

@@ -56,9 +56,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, ranks_path(), keep=["doc_id"])
-    decoded = bpe.decode_ids(encoded, ranks_path())
-    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+    encoded = bpe.encode_texts(docs, ranks_path(), decoded="decoded", keep=["doc_id"])
+    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

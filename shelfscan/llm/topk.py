@@ -178,7 +178,7 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataF
               .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>")))
               .where(F.col("number") != home)
               .join(shards, ["size", "number"]).sortWithinPartitions("size", "number")
-              .mapInArrow(_search_pairs(k), out))
+              .mapInArrow(_search_pairs(k), out).checkpoint())
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -74,4 +74,6 @@ def test_odd_rows(spark, ranks_path, encoding):
                           ranks_path).collect()
     assert [(r["doc_id"], bytes(r["ids"]), bytes(r["decoded"]).decode()) for r in rows] == [
         (1, b"", ""), (2, b"", ""), (2, b"", ""), (None, packed(encoding.encode_ordinary(long)), long)]
+    once = bpe.encode_texts(docs.withColumnRenamed("ids", "text"), ranks_path, decoded="decoded")
+    assert [(r["ids"], r["decoded"]) for r in once.collect()] == [(r["ids"], r["decoded"]) for r in rows]
     assert bpe.encode_texts(docs.limit(0), ranks_path, text="ids").count() == 0

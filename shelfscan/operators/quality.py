@@ -25,8 +25,8 @@ def distinct_movements(inputs: Inputs) -> DataFrame:
 
 def movement_quarantine(inputs: Inputs) -> DataFrame:
     """Every distinct unusable movement row with the first check it fails."""
-    return distinct_movements(inputs).where(F.col("reason").isNotNull()).select(
-        *ROW_COLUMNS, "reason")
+    return (movement_rows(inputs).where(F.col("reason").isNotNull()).dropDuplicates(ROW_COLUMNS)
+            .select(*ROW_COLUMNS, "reason"))
 
 
 def usable_movements(inputs: Inputs) -> DataFrame:
@@ -97,7 +97,8 @@ def reference_conflicts(inputs: Inputs) -> DataFrame:
 
 def late_arrivals(inputs: Inputs) -> DataFrame:
     """Distinct usable rows recorded after their transaction day, with days late."""
-    return usable_movements(inputs).where(is_late()).select(
+    late = movement_rows(inputs).where(F.col("reason").isNull() & is_late())
+    return late.dropDuplicates(ROW_COLUMNS).select(
         "source_table", "product_code", "reference_number", "qty", "transaction_date",
         "recorded_at",
         F.datediff(utc_date(F.col("recorded_at")), F.col("transaction_date")).alias("days_late"))

@@ -122,7 +122,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -132,19 +131,20 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for quoted empty text while a file is read. Spark replaces the field after parsing, so the
+# value must be one that no text holds: a noncharacter of Unicode, reserved for internal use.
+_EMPTY_TEXT = "\uffff"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header and a declared schema."""
-    reader = spark.read.schema(schema)
-    for key, value in CSV_OPTIONS.items():
-        reader = reader.option(key, value)
-    return reader.csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=_EMPTY_TEXT).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files with a header so that read_csv gives back the same values."""
-    writer = df.write.mode("errorifexists")
-    for key, value in CSV_OPTIONS.items():
-        if key in ("mode", "multiLine"):
-            continue
-        writer = writer.option(key, value)
-    writer.option("quoteAll", "false").csv(path)
+    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("mode", "multiLine")}
+    df.write.mode("errorifexists").options(**options, emptyValue='""', quoteAll="false").csv(path)

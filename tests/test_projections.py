@@ -201,3 +201,10 @@ def test_one_product_projection_equals_filtered_projection(spark):
     together = fifo.fifo_stock_projection(inputs).where(F.col("product_code") == "x")
     assert timeline(alone, *cols) == timeline(together, *cols)
     assert alone.select("product_code").distinct().collect()[0][0] == "x"
+
+
+def test_capped_rows_equal_the_exact_ones_once_converged(spark):
+    inputs = cupcake_inputs(spark)
+    rows = [sorted(map(tuple, df.collect()), key=str)
+            for df in (fifo.fifo_stock_projection(inputs), bounds.fifo_stock_projection_capped(inputs))]
+    assert rows[0] == rows[1]

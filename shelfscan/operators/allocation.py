@@ -1,6 +1,7 @@
 """Batch-level reading of the exact FIFO projection: where each batch's units went.
 
-In the projection, units leave a product's stock oldest first: a sale takes the oldest units on
+Sell-through takes each batch's waste from its own expiry row. The age reports need the day on which
+units left, so they read the projection as a queue. In it, units leave a product's stock oldest first: a sale takes the oldest units on
 hand and an expiry wastes the oldest. Lay a product's units on one line in arrival order. Each
 receipt (stock batch or production run) covers the next interval of the line, and each sale or
 waste step consumes the next interval from the front, so both sequences are contiguous runs of
@@ -21,6 +22,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscan.functions.expressions import WASTE_PREFIX
+from shelfscan.operators.fifo import ORDER_ROW
+from shelfscan.operators.reports import row_amounts
 from shelfscan.operators.sweep import carry_forward
 
 # Receipt kinds by the projection's sort_order (0 stock receipt, 1 production receipt).
@@ -94,20 +98,30 @@ def consumption_segments(projection: DataFrame, rows_per_chunk: int | None = Non
         (seg_end - F.col("pos")).alias("units"))
 
 
-def batch_sell_through(segments: DataFrame) -> DataFrame:
-    """Per batch: units sold, wasted and still on hand, and the share sold.
+def batch_sell_through(projection: DataFrame) -> DataFrame:
+    """Per stock batch or production run: units sold, wasted and still on hand, and the share sold.
 
-    A batch is one receipt step of the projection, so a reference received on two days gives
-    two rows, told apart by received_date. On hand means left at the end of the projection.
+    A batch's waste is that of its own expiry row, as in `reports.waste_by_batch`. What the
+    projection has left for batches without an expiry date is still on hand. All other units were
+    sold. Receipts that share a product, source and reference count as one batch, dated by the first.
     """
-    def units(kind):
-        return F.sum(F.when(F.col("kind") == kind, F.col("units")).otherwise(0))
-    per_batch = segments.groupBy("product_code", "reference_number", "source", "received_date",
-                                 "received_qty").agg(units("sold").alias("sold_qty"),
-                                                     units("wasted").alias("wasted_qty"),
-                                                     units("on_hand").alias("on_hand_qty"))
-    return per_batch.select(*SELL_THROUGH_COLUMNS[:-1],
-                            (F.col("sold_qty") / F.col("received_qty")).alias("sell_through"))
+    receipt = F.col("sort_order").isin(*SOURCE_BY_SORT_ORDER)
+    reference = F.when(receipt, F.col("reference_number")).otherwise(
+        F.expr(f"substring(reference_number, {len(WASTE_PREFIX) + 1})"))
+    source = F.when(F.col("sort_order").isin(0, 3), SOURCE_BY_SORT_ORDER[0]).otherwise(
+        SOURCE_BY_SORT_ORDER[1])
+    left = F.when(~receipt, F.col("waste_amt")).otherwise(0)
+    dated = F.col("transaction_date").isNotNull()
+    per_batch = row_amounts(projection).where(F.col("sort_order") != ORDER_ROW).groupBy(
+        "product_code", reference.alias("reference_number"), source.alias("source")).agg(
+        F.min(F.when(receipt, F.col("transaction_date"))).alias("received_date"),
+        F.sum("produced_qty").alias("received_qty"),
+        F.sum(F.when(dated, left).otherwise(0)).alias("wasted_qty"),
+        F.sum(F.when(~dated, left).otherwise(0)).alias("on_hand_qty"))
+    sold = F.col("received_qty") - F.col("wasted_qty") - F.col("on_hand_qty")
+    return (per_batch.where(F.col("received_qty") > 0).withColumn("sold_qty", sold)
+            .withColumn("sell_through", F.col("sold_qty") / F.col("received_qty"))
+            .select(*SELL_THROUGH_COLUMNS))
 
 
 def sold_stock_age(segments: DataFrame) -> DataFrame:

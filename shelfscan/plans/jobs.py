@@ -196,8 +196,7 @@ def waste_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_sell_through(spark: SparkSession, folder: str) -> DataFrame:
     """Per stock batch or production run: units sold, wasted and left at the projection's end."""
-    segments = allocation.consumption_segments(_projection(spark, folder))
-    return allocation.batch_sell_through(segments)
+    return allocation.batch_sell_through(_projection(spark, folder))
 
 
 def sold_stock_age(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,9 +215,8 @@ def stock_age_on_hand(spark: SparkSession, folder: str,
 def sell_through_by_shelf_life(spark: SparkSession, folder: str) -> DataFrame:
     """Sell-through and waste rate of batches grouped by their product's shelf life."""
     inputs = read_inputs(spark, folder)
-    segments = allocation.consumption_segments(fifo.fifo_stock_projection(inputs))
-    return allocation.sell_through_by_shelf_life(allocation.batch_sell_through(segments),
-                                                 inputs.products)
+    per_batch = allocation.batch_sell_through(fifo.fifo_stock_projection(inputs))
+    return allocation.sell_through_by_shelf_life(per_batch, inputs.products)
 
 
 def order_fill_status(spark: SparkSession, folder: str) -> DataFrame:

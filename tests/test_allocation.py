@@ -56,12 +56,11 @@ def _check(projection, rows_per_chunk=None):
     segments = allocation.consumption_segments(projection, rows_per_chunk)
     expected_batches, expected_ages = _simulate(projection)
 
-    source = {v: k for k, v in allocation.SOURCE_BY_SORT_ORDER.items()}
-    got = {(r.product_code, r.reference_number, source[r.source], r.received_date):
-           {"received": r.received_qty, "sold": r.sold_qty, "wasted": r.wasted_qty,
-            "on_hand": r.on_hand_qty}
-           for r in allocation.batch_sell_through(segments).collect()}
-    assert got == expected_batches
+    got = defaultdict(int)
+    for r in segments.collect():
+        got[(r.product_code, r.reference_number, r.received_date, r.kind)] += r.units
+    assert got == {(code, ref, day, kind): units for (code, ref, _, day), b in expected_batches.items()
+                   for kind, units in b.items() if kind != "received" and units}
 
     ages = allocation.sold_stock_age(segments).collect()
     assert {(r.product_code, r.age_days): r.units_sold for r in ages} == expected_ages
@@ -116,21 +115,37 @@ def test_carry_forward_across_chunks(spark):
     assert got == expected
 
 
-def test_batch_totals_match_projection_on_odd_tables(spark, data_dir):
-    """On tables with NULLs, repeated rows and repeated keys, per-product sums of the batch
-    split equal the projection's final totals, and the unit simulation agrees."""
+def test_waste_belongs_to_the_batch_that_expires(spark):
+    # The older batch has no expiry date; the newer one expires before anything is sold.
+    stock = [("a", "old", 10, d("2024-01-01"), None),
+             ("a", "new", 10, d("2024-01-02"), d("2024-01-04"))]
+    inputs = make_inputs(spark, products=[("a", "apple", 3)], stock=stock,
+                         orders=[("a", "o1", 6, d("2024-01-06"))])
+    per_batch = allocation.batch_sell_through(fifo.fifo_stock_projection(inputs))
+    assert {(r.reference_number, r.sold_qty, r.wasted_qty, r.on_hand_qty)
+            for r in per_batch.collect()} == {("old", 6, 0, 4), ("new", 0, 10, 0)}
+
+
+def test_batches_agree_with_the_projection_on_odd_tables(spark, data_dir):
+    """On tables with NULLs, repeated rows and repeated keys, units sold add up to the product's and
+    waste equals that of the dated expiries."""
     from shelfscan.operators import reports
     from shelfscan.sources.tables import read_inputs
 
     proj = fifo.fifo_stock_projection(read_inputs(spark, f"{data_dir}/odd"))
     _check(proj)
-    per_batch = allocation.batch_sell_through(allocation.consumption_segments(proj))
-    sums = per_batch.groupBy("product_code").agg(
-        F.sum("received_qty").alias("produced_qty"), F.sum("sold_qty").alias("sold_qty"),
-        F.sum("wasted_qty").alias("waste_qty"), F.sum("on_hand_qty").alias("final_stock"))
-    totals = reports.product_totals(proj).where(F.col("produced_qty") > 0).select(
-        "product_code", "produced_qty", "sold_qty", "waste_qty", "final_stock")
-    assert sorted(map(tuple, sums.collect())) == sorted(map(tuple, totals.collect()))
+    rows = allocation.batch_sell_through(proj).collect()
+    assert all(min(r.sold_qty, r.wasted_qty, r.on_hand_qty) >= 0 for r in rows)
+    sold, wasted, expired = defaultdict(int), defaultdict(int), defaultdict(int)
+    for r in rows:
+        sold[r.product_code] += r.sold_qty
+        if r.wasted_qty:
+            wasted[(r.product_code, r.reference_number, r.source.split("_")[0])] += r.wasted_qty
+    for r in reports.waste_by_batch(proj).where("expiration_date IS NOT NULL").collect():
+        expired[(r.product_code, r.batch_reference, r.source)] += r.waste_qty
+    assert wasted == expired
+    totals = reports.product_totals(proj).where("produced_qty > 0").collect()
+    assert sold == {r.product_code: r.sold_qty for r in totals}
 
 
 def test_sell_through_by_shelf_life_adds_up_batches(spark):
@@ -143,8 +158,7 @@ def test_sell_through_by_shelf_life_adds_up_batches(spark):
               ("c", "o3", 1, d("2024-01-05")), ("z", "o4", 1, d("2024-01-02"))]
     products = [("a", "apple", 3), ("b", "bread", 3), ("c", "cake", 9)]
     inputs = make_inputs(spark, products=products, stock=stock, orders=orders)
-    per_batch = allocation.batch_sell_through(
-        allocation.consumption_segments(fifo.fifo_stock_projection(inputs)))
+    per_batch = allocation.batch_sell_through(fifo.fifo_stock_projection(inputs))
     shelf = {"a": 3, "b": 3, "c": 9}
     expected = defaultdict(lambda: {"products": set(), "batches": 0, "received": 0,
                                     "sold": 0, "wasted": 0, "on_hand": 0})

@@ -20,11 +20,15 @@ KEY_SETTING = "spark.shelfscan.pseudonymKey"
 # Each pattern begins where no longer match could have begun, so that a scan never goes back.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IPV4 = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-DATE = (r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}"
-        r"|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9]|[./-][0-9])")
-PHONE = (r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})|\([0-9]{3}\)|"
-         r"(?<![0-9][ .-])[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9]|[.-][0-9])")
-SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+# Only a digit directly beside a date or number makes it part of a longer one, so lists and ranges
+# are found value by value. A decimal fraction begins no phone number.
+DATE = (r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}"
+        r"|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])")
+LOCAL = (r"(?:(?:\([0-9]{3}\)|(?<![0-9]|[0-9]\.)[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}"
+         r"|(?<![0-9])[0-9]{3}\.[0-9]{3}\.[0-9]{4})(?![0-9])")
+PHONE = (r"(?<![0-9])\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9])|"
+         + LOCAL)
+SOCIAL = r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
 CARD = (r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
         r"(?![0-9])")
 ANY = "|".join((EMAIL, DATE, IPV4, CARD, SOCIAL, PHONE))

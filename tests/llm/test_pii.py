@@ -41,6 +41,23 @@ def test_formats_stay_valid(spark):
     assert re.fullmatch(r"user-[0-9a-f]{16}@mail\.example\.com\.", mail)
 
 
+def test_values_beside_other_numbers_are_replaced(spark):
+    # Made-up personal data.
+    phone, other, social = "555-123-4567", "555-987-6543", "123-45-6789"
+    p, o, s, d, e, g, h = replaced(spark, [phone, other, social, "2020-01-01", "2020-02-01", "01.02.1980", "03.02.1990"])
+    assert len({phone, other, p, o}) == 4
+    assert replaced(spark, [
+        f"{phone} {other}", f"{phone}-{other}", f"1-{phone}", f"Suite 12 {phone}", "1.555.123.4567", "1(555)123-4567",
+        f"{social}-{social}", "2020-01-01/2020-02-01", "01.02.1980-03.02.1990",
+    ]) == [f"{p} {o}", f"{p}-{o}", f"1-{p}", f"Suite 12 {p}", "1." + p.replace("-", "."), f"1({p[:3]}){p[4:]}",
+           f"{s}-{s}", f"{d}/{e}", f"{g}-{h}"]
+
+
+def test_decimal_fractions_are_no_phone_numbers(spark):
+    texts = ["40.712776 2020", "3.141 592 6535"]
+    assert replaced(spark, texts) == texts
+
+
 def test_other_texts_stay_as_they_are(spark):
     # The last ones fail their check: a wrong check digit, no such day, no such address.
     texts = [None, "", "plain", "version 1.2.3", "4111111111111112", "1980-02-30", "300.1.1.1", "12 34 56", "a@b"]

@@ -26,11 +26,18 @@ DATE = (r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}"
         r"|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])")
 LOCAL = (r"(?:(?:\([0-9]{3}\)|(?<![0-9]|[0-9]\.)[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}"
          r"|(?<![0-9])[0-9]{3}\.[0-9]{3}\.[0-9]{4})(?![0-9])")
-PHONE = (r"(?<![0-9])\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9])|"
-         + LOCAL)
 SOCIAL = r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
 CARD = (r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
         r"(?![0-9])")
+# An international number has 8 to 15 digits in groups of any size. With some country codes its own
+# part has ten digits; otherwise it takes the groups that follow, up to one that begins another value.
+COUNTRY = (r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+           r"(?:[ .-]?\(0\))?")
+_NEXT = rf"(?:[ .-](?!{DATE}|{IPV4}|{CARD}))?[0-9]"
+_MORE = rf"(?:[ .-](?!{DATE}|{IPV4}|{CARD}|{SOCIAL}|{LOCAL}))?[0-9]"
+PHONE = (rf"(?<![0-9])\+(?:(?:[17]|44|91)(?:[ .-]?\([0-9]{{3}}\)|(?:{_NEXT}){{3}})(?:{_NEXT}){{7}}"
+         rf"|[1-9][0-9]{{0,2}}[ .-]?\([0-9]{{1,5}}\)(?:{_NEXT}){{5}}(?:{_MORE}){{0,6}}"
+         rf"|[1-9](?:{_NEXT}){{7}}(?:{_MORE}){{0,7}})(?![0-9])|{LOCAL}")
 ANY = "|".join((EMAIL, DATE, IPV4, CARD, SOCIAL, PHONE))
 
 # Dates are permuted among the 73,049 days from 1900 to 2099, which is 17 times 4,297.
@@ -120,7 +127,7 @@ def _card(found: Column, key: Column) -> Column:
 
 def _numbers(found: Column, key: Column, kind: str) -> Column:
     """All digits but those of a country code."""
-    country = F.regexp_extract(found, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(found, f"^{COUNTRY}", 0)
     own = F.substring(found, F.length(country) + 1, F.length(found))
     new = permute_digits(F.regexp_replace(own, "[^0-9]", ""), F.concat(key, F.lit(kind)))
     return F.concat(country, _once(new, lambda n: _refill(own, n)))

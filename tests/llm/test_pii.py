@@ -53,6 +53,29 @@ def test_values_beside_other_numbers_are_replaced(spark):
            f"{s}-{s}", f"{d}/{e}", f"{g}-{h}"]
 
 
+def test_international_phone_numbers_are_replaced(spark):
+    # Made-up personal data, some of it from number ranges kept for fiction.
+    us, local, grouped, british, plain, trunk, german, french = replaced(spark, [
+        "+14155552671", "415-555-2671", "+1 (415) 555-2671", "+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958",
+        "+49 30 12345678", "+33 1 99 00 12 34"])
+    own = re.sub(r"\D", "", local)
+    assert own != "4155552671" and us == f"+1{own}" and grouped == f"+1 ({own[:3]}) {own[3:6]}-{own[6:]}"
+    assert re.fullmatch(r"\+44 \d\d \d{4} \d{4}", british) and british != "+44 20 7946 0958"
+    assert plain == british.replace(" ", "") and trunk == british.replace("+44 ", "+44 (0)")
+    assert re.fullmatch(r"\+49 \d\d \d{8}", german) and german != "+49 30 12345678"
+    assert re.fullmatch(r"\+33 \d \d\d \d\d \d\d \d\d", french) and french != "+33 1 99 00 12 34"
+
+
+def test_international_phone_numbers_end_before_other_values(spark):
+    # Made-up personal data.
+    values = ["+14155552671", "+49 30 12345678", "555-123-4567", "1980-02-29", "4111 1111 1111 1111", "123-45-6789"]
+    new = replaced(spark, values)
+    lists = [f"{a} {b}" for a in values[:2] for b in values]
+    assert replaced(spark, lists) == [f"{a} {b}" for a in new[:2] for b in new]
+    assert replaced(spark, ["+14155552671 12 people", "+1234567", "+12 1980-02-29"]) == [
+        f"{new[0]} 12 people", "+1234567", f"+12 {new[3]}"]
+
+
 def test_decimal_fractions_are_no_phone_numbers(spark):
     texts = ["40.712776 2020", "3.141 592 6535"]
     assert replaced(spark, texts) == texts

@@ -30,8 +30,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the n-gram classifier finds toxic."""
-    model = toxicity.fit_toxicity(docs, queries.table(spark, sf_dir, "labels"))
+    """Drops documents that the n-gram classifier finds toxic.
+
+    It learns from all labelled documents, also from those that an earlier stage has dropped.
+    """
+    model = toxicity.fit_toxicity(queries.table(spark, sf_dir, "documents"),
+                                  queries.table(spark, sf_dir, "labels"))
     scored, score = _scored(docs, toxicity.score_toxicity, model)
     return scored.where(score < queries.TOXICITY_THRESHOLD).select(docs.columns)
 

@@ -6,9 +6,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfscan.llm import queries
+from shelfscan.llm.training import held_out
 
 WORDS = "bread oven flour crumb crust loaf yeast rises warms waits turns cools keeps sells".split()
 
@@ -47,6 +49,15 @@ def test_stages_drop_what_they_should(spark, tables):
     assert len(left - clean - {2000}) < 0.02 * 360 and not any(1000 <= i < 2000 for i in left)
 
 
+def test_toxic_texts_are_known_from_documents_dropped_before(spark, tables):
+    # Of the toxic texts, only those are left that no model may learn from.
+    docs = queries.table(spark, tables, "documents").where(
+        F.col("doc_id").between(0, 899) & ((F.col("doc_id") % 5 != 2) | held_out("doc_id")))
+    left = {r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs, tables).collect()}
+    assert docs.where("doc_id % 5 = 2").count() > 10
+    assert not any(i % 5 == 2 for i in left) and len(left) > 700
+
+
 def test_run_packs_every_document_left(spark, tables):
     pieces = corpus_pipeline.run(spark, tables).toPandas()
     assert pieces.groupby("sequence_id")["length"].sum().max() <= queries.SEQUENCE_TOKENS

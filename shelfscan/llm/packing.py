@@ -20,8 +20,9 @@ from shelfscan.llm.batches import append_columns
 from shelfscan.llm.bpe import SPLIT, ChunkCache, load_ranks
 from shelfscan.session import ship_package
 
-# Pieces packed together in one task; about one sequence of such a group stays part empty.
-PIECES_PER_GROUP = 2000
+# Pieces packed together in one task. Each group needs one to three sequences more than its tokens
+# would fill, so groups are large; a piece's row is small, as it need not hold the tokens.
+PIECES_PER_GROUP = 50_000
 
 
 @lru_cache(maxsize=1)
@@ -109,7 +110,7 @@ def pack(pieces: DataFrame, capacity: int, total: int | None = None) -> DataFram
 
     The pieces are dealt into groups of about PIECES_PER_GROUP rows by a hash of all their
     columns, and each group is packed by itself.
-    `total` is the number of pieces if it is known; otherwise they are counted first. The
+    `total` is the number of pieces, or about that, if known; otherwise they are counted first. The
     sequences within a group are gapless from offset 0, and their ids are unique.
     """
     spark = pieces.sparkSession

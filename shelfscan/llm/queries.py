@@ -79,7 +79,10 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     ids = packing.tokenise(docs.select("doc_id", "text"), ranks_path(), END_ID, keep=["doc_id"])
     pieces = packing.cut(ids, SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(pieces, SEQUENCE_TOKENS, total=docs.count())
+    # A token has about four bytes. Counting the pieces themselves would tokenise all texts twice.
+    about = F.lit(1) + F.coalesce(F.octet_length("text"), F.lit(0)) / (4 * SEQUENCE_TOKENS)
+    total = docs.agg(F.ceil(F.sum(about))).first()[0] or 0
+    return packing.pack(pieces, SEQUENCE_TOKENS, total=total)
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:

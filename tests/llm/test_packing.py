@@ -28,6 +28,13 @@ def test_each_piece_goes_where_the_squares_become_smallest():
     assert sequence.tolist() == [0, 1, 2, 1] and offset.tolist() == [0, 0, 0, 6]
 
 
+def test_many_pieces_need_hardly_more_sequences_than_their_tokens_fill(spark):
+    lengths = np.random.default_rng(2).integers(1, 601, 20_000)
+    pieces = spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)], "doc_id long, length long")
+    needed = -(-int(lengths.sum()) // 1024)
+    assert packing.pack(pieces, 1024).select("sequence_id").distinct().count() <= needed + 3
+
+
 def test_documents_read_back_from_their_sequences(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:

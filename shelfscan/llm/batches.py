@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfscan.session import ship_package
 
@@ -16,7 +16,21 @@ from shelfscan.session import ship_package
 PART_BYTES = 8_000_000
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def quoted(name: str) -> str:
+    """A column name as it must be written where dots and backticks have a meaning."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def free_name(wanted: str, taken: list[str]) -> str:
+    """`wanted`, with underscores added until no name in `taken` equals it, whatever its case."""
+    lower = {name.lower() for name in taken}
+    while wanted.lower() in lower:
+        wanted += "_"
+    return wanted
+
+
+def bounded_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about PART_BYTES."""
     for batch in batches:
         rows = max(1, PART_BYTES * batch.num_rows // max(1, batch.nbytes))
         for start in range(0, batch.num_rows, rows):
@@ -26,7 +40,9 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def append_columns(df: DataFrame, inputs: list[str], outputs: str,
                    make: Callable[[], Callable[..., tuple]],
                    keep: list[str] | None = None) -> DataFrame:
-    """`df` with the columns of the DDL string `outputs` added (one of the same name is replaced).
+    """`df` with the columns of the DDL string `outputs` added.
+
+    A column of `df` with the same name, whatever its case, is replaced.
 
     `make` runs once per task, where it can load models; what it returns is called with one
     Python list per input column and returns one sequence per output column. `keep` names the
@@ -34,21 +50,22 @@ def append_columns(df: DataFrame, inputs: list[str], outputs: str,
     """
     ship_package(df.sparkSession)
     added = StructType.fromDDL(outputs)
-    kept = [c for c in (df.columns if keep is None else keep) if c not in added.names]
-    # The inputs travel under names of their own, so a replaced column can still be read.
-    staged = df.select(*[df[c] for c in kept],
-                       *[df[c].alias(f"_in_{i}") for i, c in enumerate(inputs)])
-    schema = StructType([staged.schema[c] for c in kept] + added.fields)
+    replaced = {name.lower() for name in added.names}
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in replaced]
+    # Columns travel under plain names: a replaced one can still be read, and no name needs quotes.
     width = len(kept)
+    staged = df.select(*[df[quoted(c)].alias(f"c{i}") for i, c in enumerate([*kept, *inputs])])
+    fields = [StructField(f"out{i}", f.dataType) for i, f in enumerate(added.fields)]
+    schema = StructType(staged.schema.fields[:width] + fields)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = to_arrow_schema(added).types
         row_function = make()
-        for batch in _parts(batches):
+        for batch in bounded_parts(batches):
             columns = row_function(*[c.to_pylist() for c in batch.columns[width:]])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:width],
                  *[pa.array(c, type=t) for c, t in zip(columns, types, strict=True)]],
                 names=schema.names)
 
-    return staged.mapInArrow(compute, schema)
+    return staged.mapInArrow(compute, schema).toDF(*kept, *added.names)

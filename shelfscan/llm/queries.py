@@ -12,12 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.llm import bpe, packing, pii, quality, simhash, topk, toxicity
+from shelfscan.llm import bpe, lexical, packing, pii, quality, simhash, token_counts, topk, toxicity
 from shelfscan.llm.training import held_out
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 SEQUENCE_TOKENS = 1024
+CONTEXT_TOKENS = 4096
 END_ID = 2
 
 
@@ -88,3 +89,17 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with the personal data in their texts replaced by pseudonyms."""
     return pii.pseudonymise(table(spark, folder, "documents"), pii.session_key(spark))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a model's context."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return token_counts.add_token_counts(docs, model, keep=["doc_id", "n_bytes"]).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the ten documents whose words match it best."""
+    return lexical.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

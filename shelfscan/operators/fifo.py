@@ -7,7 +7,8 @@ units still alive, computed in one ordered pass per product (see `fifo_kernel`).
 Physical plan: rows of one product, day and kind form a step, of which a product has at most five
 a day, however busy it is. The steps are sorted within their product and scanned by numpy in Arrow
 batches. Each row's own values follow from the state before its step and the running sums within
-it, so no task ever holds the rows of a whole product.
+it, so no task ever holds the rows of a whole product. Steps that are too large themselves are cut
+into slices (see `steps`).
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from shelfscan.operators import fifo_kernel
 from shelfscan.operators.ledger import fifo_ledger
+from shelfscan.operators.steps import STEP, TOTALS, keyed_rows, sliced_rows, within_step
 from shelfscan.session import ship_package
 from shelfscan.sources.tables import Inputs
 
@@ -36,44 +38,47 @@ FIFO_SCHEMA = T.StructType([
     *[T.StructField(c, T.LongType()) for c in FIFO_COLUMNS[4:]],
 ])
 
-_STEP = ["product_code", "day_key", "sort_order"]
-_MEASURES = ["produced_qty", "ordered_qty", "potential_waste_qty"]
-_KERNEL_COLUMNS = [c for c in FIFO_COLUMNS if c != "transaction_date"] + ["day_key"]
-_KERNEL_SCHEMA = T.StructType([f for f in FIFO_SCHEMA.fields if f.name != "transaction_date"]
-                              + [T.StructField("day_key", T.IntegerType())])
+_KERNEL_COLUMNS = [*FIFO_COLUMNS[:3], *FIFO_COLUMNS[4:], "day_key", "slice", "ledger_rows"]
+_KERNEL_SCHEMA = T.StructType([*FIFO_SCHEMA.fields[:3], *FIFO_SCHEMA.fields[4:],
+                               T.StructField("day_key", T.IntegerType()), T.StructField("slice", T.IntegerType()),
+                               T.StructField("ledger_rows", T.LongType())])
 
 
 def _solve_steps(keyed: DataFrame) -> DataFrame:
-    """The cumulative values before each step, and whether it is its product's first."""
+    """One projected row per step; its cumulative values are those at the step's end."""
     ship_package(keyed.sparkSession)
     columns = list(_KERNEL_COLUMNS)
-    steps = (keyed.groupBy(*_STEP).agg(*[F.sum(c).alias(c) for c in _MEASURES])
-             .withColumn("reference_number", F.lit("")))
-    solved = (steps.repartition("product_code").sortWithinPartitions(*_STEP)
-              .mapInPandas(lambda it: fifo_kernel.scan_partition(it, columns), _KERNEL_SCHEMA))
-    # The scan leaves a product's first change NULL; everything starts from 0 there.
-    return solved.select(
-        *_STEP, F.col("missed_sales_qty").isNull().alias("is_first"),
-        (F.col("rt_produced") - F.col("produced_qty")).alias("from_produced"),
-        (F.col("rt_ordered") - F.col("ordered_qty")).alias("from_ordered"),
-        (F.col("rt_potential_waste") - F.col("potential_waste_qty")).alias("from_potential"),
-        F.coalesce(F.col("rt_missed_sales") - F.col("missed_sales_qty"), F.lit(0)).alias("from_missed"),
-        F.coalesce(F.col("rt_waste") - F.col("waste_qty"), F.lit(0)).alias("from_waste"))
+    steps = (keyed.groupBy(*STEP).agg(*[F.sum(c).alias(c) for c in TOTALS], F.count("*").alias("ledger_rows"))
+             .withColumn("reference_number", F.lpad(F.col("slice").cast("string"), 10, "0")))
+    return (steps.repartition("product_code").sortWithinPartitions(*STEP)
+            .mapInPandas(lambda it: fifo_kernel.scan_partition(it, columns), _KERNEL_SCHEMA))
+
+
+def project_steps(ledger: DataFrame) -> DataFrame:
+    """The projection with one row for all rows of a product, day and kind, counted in `ledger_rows`.
+
+    Totals by product, day or month follow from these rows as well, and are much faster to read from them.
+    """
+    day = F.when(F.col("day_key") < fifo_kernel.NO_DAY, F.date_from_unix_date("day_key"))
+    return _solve_steps(keyed_rows(ledger)).withColumn("transaction_date", day).select(*FIFO_COLUMNS, "ledger_rows")
 
 
-def project_ledger(ledger: DataFrame) -> DataFrame:
+def project_ledger(ledger: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Exact FIFO projection of a three-measure ledger (columns of `fifo_ledger`).
 
-    Rows without a product code belong to no timeline and are left out.
+    Rows without a product code belong to no timeline and are left out. `keep` names further columns of the
+    ledger to carry along.
     """
-    keyed = ledger.where(F.col("product_code").isNotNull()).withColumn(
-        "day_key", F.coalesce(F.unix_date("transaction_date"), F.lit(fifo_kernel.NO_DAY)))
-    rows = keyed.join(_solve_steps(keyed), _STEP)
-    so_far = (Window.partitionBy(*_STEP).orderBy("reference_number")
-              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    for start, measure, total in zip(("from_produced", "from_ordered", "from_potential"), _MEASURES,
-                                     ("rt_produced", "rt_ordered", "rt_potential_waste"), strict=True):
-        rows = rows.withColumn(total, F.col(start) + F.sum(measure).over(so_far))
+    keyed = sliced_rows(ledger)
+    # The scan leaves a product's first change NULL; everything starts from 0 there.
+    solved = _solve_steps(keyed).select(
+        *STEP, F.col("missed_sales_qty").isNull().alias("is_first"),
+        *[(F.col(total) - F.col(c)).alias(f"from_{c}") for c, total in TOTALS.items()],
+        F.coalesce(F.col("rt_missed_sales") - F.col("missed_sales_qty"), F.lit(0)).alias("from_missed"),
+        F.coalesce(F.col("rt_waste") - F.col("waste_qty"), F.lit(0)).alias("from_waste"))
+    rows = keyed.join(solved, STEP)
+    for measure, total in TOTALS.items():
+        rows = rows.withColumn(total, F.col(f"from_{measure}") + F.sum(measure).over(within_step()))
     # Within a step of orders only missed sales can grow, within one of expiries only waste.
     missed = F.when(F.col("sort_order") == ORDER_ROW, F.greatest(
         "from_missed", F.col("rt_ordered") + F.col("from_waste") - F.col("rt_produced")))
@@ -81,8 +86,7 @@ def project_ledger(ledger: DataFrame) -> DataFrame:
         "from_waste", F.col("rt_potential_waste") + F.col("from_missed") - F.col("rt_ordered")))
     rows = (rows.withColumn("rt_missed_sales", F.coalesce(missed, "from_missed"))
             .withColumn("rt_waste", F.coalesce(waste, "from_waste")))
-    row_order = Window.partitionBy(*_STEP).orderBy(
-        "reference_number", F.col("produced_qty") + F.col("ordered_qty") + F.col("potential_waste_qty"))
+    row_order = Window.partitionBy(*STEP).orderBy("reference_number", sum((F.col(c) for c in TOTALS), F.lit(0)))
     for total, start, change in (("rt_missed_sales", "from_missed", "missed_sales_qty"),
                                  ("rt_waste", "from_waste", "waste_qty")):
         before = F.coalesce(F.lag(total).over(row_order), F.when(~F.col("is_first"), F.col(start)))
@@ -90,7 +94,7 @@ def project_ledger(ledger: DataFrame) -> DataFrame:
     return (rows.withColumn("sold_qty", F.col("ordered_qty") - F.col("missed_sales_qty"))
             .withColumn("rt_sold", F.col("rt_ordered") - F.col("rt_missed_sales"))
             .withColumn("stock", F.col("rt_produced") - F.col("rt_sold") - F.col("rt_waste"))
-            .select(*FIFO_COLUMNS))
+            .select(*FIFO_COLUMNS, *keep))
 
 
 def fifo_stock_projection(inputs: Inputs, usable: bool = False) -> DataFrame:

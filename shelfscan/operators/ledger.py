@@ -144,9 +144,11 @@ def expiry_ledger(inputs: Inputs, usable: bool = False) -> DataFrame:
     return union_all(orders, stock, prod)
 
 
-def fifo_ledger(inputs: Inputs, usable: bool = False) -> DataFrame:
+def fifo_ledger(inputs: Inputs, usable: bool = False, received_date: bool = False) -> DataFrame:
     """Three-measure ledger: a receipt and an expiry row per batch, one row per order.
 
+    With `received_date`, a column of that name tells when a row's batch was received.
+
     sort_order: 0 stock receipt, 1 production receipt, 2 customer order, 3 stock expiry,
     4 production expiry. Goods can be sold on the day they are made and on the day they expire.
     """
@@ -156,7 +158,8 @@ def fifo_ledger(inputs: Inputs, usable: bool = False) -> DataFrame:
     def row(ref, produced, ordered, waste, day, order):
         return F.struct(ref.alias("reference_number"), produced.alias("produced_qty"),
                         ordered.alias("ordered_qty"), waste.alias("potential_waste_qty"),
-                        day.alias("transaction_date"), F.lit(order).alias("sort_order"))
+                        day.alias("transaction_date"), F.lit(order).alias("sort_order"),
+                        F.col("production_date").alias("received_date"))
 
     def receipt_and_expiry(df, ref_col, receipt_order):
         # one scan and one de-duplication per table: both rows come from the same input row
@@ -170,11 +173,11 @@ def fifo_ledger(inputs: Inputs, usable: bool = False) -> DataFrame:
         "product_code", F.col("customer_order_number").alias("reference_number"),
         zero.alias("produced_qty"), F.col("qty").alias("ordered_qty"),
         zero.alias("potential_waste_qty"), F.col("delivery_date").alias("transaction_date"),
-        F.lit(2).alias("sort_order"))
+        F.lit(2).alias("sort_order"), F.lit(None).cast("date").alias("received_date"))
     return union_all(
         receipt_and_expiry(u.stock_batches, "batch_number", 0),
         receipt_and_expiry(_expiring_production(u, usable=True), "production_order_number", 1),
-        orders).select(*FIFO_LEDGER_COLUMNS)
+        orders).select(*FIFO_LEDGER_COLUMNS, *["received_date"] * received_date)
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:

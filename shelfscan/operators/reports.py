@@ -8,11 +8,18 @@ than with a per-product window, so a busy product is never processed by a single
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.functions.expressions import WASTE_PREFIX
+from shelfscan.operators.steps import STEP, in_order, keyed_rows, sliced_rows, so_far
+
+# The balance laws that `projection_invariants` checks.
+FLAGS = ["stock_never_negative", "balance_holds", "totals_never_fall", "misses_only_on_orders",
+         "waste_only_on_expiry"]
 
 TOTALS_COLUMNS = ["product_code", "ledger_rows", "produced_qty", "ordered_qty", "sold_qty",
                   "missed_sales_qty", "waste_qty", "final_stock"]
@@ -36,10 +43,15 @@ def row_amounts(proj: DataFrame) -> DataFrame:
 
 
 def product_totals(proj: DataFrame) -> DataFrame:
-    """One row per product: rows, and the cumulative values of its last row."""
+    """One row per product: ledger rows, and the cumulative values of its last row.
+
+    `proj` is a projection of rows or of steps (`fifo.project_steps`), as for all reports by day or
+    product.
+    """
+    rows = F.sum("ledger_rows") if "ledger_rows" in proj.columns else F.count("*")
     last = F.max_by(F.struct("rt_produced", "rt_ordered", "rt_sold", "rt_missed_sales",
                              "rt_waste", "stock"), order_key())
-    agg = proj.groupBy("product_code").agg(F.count("*").alias("ledger_rows"), last.alias("l"))
+    agg = proj.groupBy("product_code").agg(rows.alias("ledger_rows"), last.alias("l"))
     return agg.select("product_code", "ledger_rows",
                       F.col("l.rt_produced").alias("produced_qty"),
                       F.col("l.rt_ordered").alias("ordered_qty"),
@@ -135,24 +147,24 @@ def first_stockout_date(proj: DataFrame) -> DataFrame:
 def stockout_periods(proj: DataFrame) -> DataFrame:
     """Per product, each maximal run of consecutive rows with no stock, and sales missed in it.
 
-    Gaps and islands over the product's row order: a run starts where stock is 0 and the
-    previous row's stock was not.
+    Gaps and islands over steps of one product, day and kind. Stock only rises within a step of
+    receipts and only falls within others, so the rows without stock stand together, at the beginning or
+    at the end of the step.
     """
-    df = row_amounts(proj)
-    w = Window.partitionBy("product_code").orderBy(
-        F.col("transaction_date").asc_nulls_last(), "sort_order", "reference_number",
-        (F.col("produced_qty") + F.col("ordered_qty") + F.col("potential_waste_qty")))
-    flagged = df.select("*", (F.col("stock") == 0).alias("empty"),
-                        F.lag(F.col("stock") == 0).over(w).alias("prev_empty"))
-    start = (F.col("empty") & ~F.coalesce(F.col("prev_empty"), F.lit(False))).cast("int")
-    runs = flagged.select("*", F.sum(start).over(w.rowsBetween(Window.unboundedPreceding, 0))
-                          .alias("run_number")).where("empty")
+    empty = F.col("stock") == 0
+    steps = keyed_rows(row_amounts(proj)).groupBy(*STEP, "transaction_date").agg(
+        F.count("*").alias("all_rows"), F.count(F.when(empty, 1)).alias("rows"),
+        F.sum(F.when(empty, F.col("missed_amt"))).alias("missed"))
+    partly, receipts = F.col("rows") < F.col("all_rows"), F.col("sort_order") < 2
+    steps = steps.select("*", ((F.col("rows") > 0) & ~(partly & receipts)).alias("ends_empty"))
+    goes_on = F.coalesce(F.lag("ends_empty").over(in_order()), F.lit(False)) & ~(partly & ~receipts)
+    steps = steps.select("*", ((F.col("rows") > 0) & ~goes_on).cast("int").alias("begins"))
+    runs = steps.select("*", F.sum("begins").over(so_far()).alias("run_number")).where("rows > 0")
+    key = F.struct("day_key", "sort_order")
     return runs.groupBy("product_code", "run_number").agg(
-        F.min_by("transaction_date", order_key()).alias("start_date"),
-        F.max_by("transaction_date", order_key()).alias("end_date"),
-        F.count("*").alias("rows"), F.sum("missed_amt").alias("missed_sales_qty")).select(
-        "product_code", F.col("run_number").cast("int"), "start_date", "end_date", "rows",
-        "missed_sales_qty")
+        F.min_by("transaction_date", key).alias("start_date"), F.max_by("transaction_date", key).alias("end_date"),
+        F.sum("rows").alias("rows"), F.sum("missed").alias("missed_sales_qty")).select(
+        "product_code", F.col("run_number").cast("int"), "start_date", "end_date", "rows", "missed_sales_qty")
 
 
 def stock_as_of_date(proj: DataFrame, as_of: dt.date) -> DataFrame:
@@ -265,29 +277,31 @@ def demand_supply_gap_by_product(availability: DataFrame) -> DataFrame:
 
 
 def projection_invariants(proj: DataFrame) -> DataFrame:
-    """Per product, whether each balance law holds on all its rows."""
-    w = Window.partitionBy("product_code").orderBy(
-        F.col("transaction_date").asc_nulls_last(), "sort_order", "reference_number",
-        (F.col("produced_qty") + F.col("ordered_qty") + F.col("potential_waste_qty")))
-    rt = ["rt_produced", "rt_ordered", "rt_potential_waste", "rt_sold", "rt_missed_sales",
-          "rt_waste"]
-    never_fall = F.lit(True)
-    for c in rt:
-        never_fall = never_fall & F.coalesce(F.col(c) >= F.lag(c).over(w), F.lit(True))
-    df = proj.select(
-        "product_code",
-        (F.col("stock") >= 0).alias("a"),
-        (F.col("rt_produced") == F.col("rt_sold") + F.col("rt_waste") + F.col("stock")).alias("b"),
-        never_fall.alias("c"),
-        (~(F.col("missed_sales_qty") > 0) | (F.col("sort_order") == 2)).alias("d"),
-        (~(F.col("waste_qty") > 0) | F.col("sort_order").isin(3, 4)).alias("e"))
-    return df.groupBy("product_code").agg(
-        F.count("*").alias("rows"),
-        F.bool_and(F.coalesce("a", F.lit(False))).alias("stock_never_negative"),
-        F.bool_and(F.coalesce("b", F.lit(False))).alias("balance_holds"),
-        F.bool_and("c").alias("totals_never_fall"),
-        F.bool_and(F.coalesce("d", F.lit(True))).alias("misses_only_on_orders"),
-        F.bool_and(F.coalesce("e", F.lit(True))).alias("waste_only_on_expiry"))
+    """Per product, whether each balance law holds on all its rows.
+
+    Totals are compared from row to row within a step, and from step to step by their smallest and
+    largest values, so no window holds a whole product.
+    """
+    totals = ["rt_produced", "rt_ordered", "rt_potential_waste", "rt_sold", "rt_missed_sales", "rt_waste"]
+    row_order = Window.partitionBy(*STEP).orderBy(
+        "reference_number", F.col("produced_qty") + F.col("ordered_qty") + F.col("potential_waste_qty"))
+
+    def holds(law: Column, unknown: bool) -> Column:
+        return F.bool_and(F.coalesce(law, F.lit(unknown)))
+
+    rows = sliced_rows(proj)
+    rows = rows.select("*", reduce(and_, [
+        F.coalesce(F.col(c) >= F.lag(c).over(row_order), F.lit(True)) for c in totals]).alias("rising"))
+    steps = rows.groupBy(*STEP).agg(
+        F.count("*").alias("rows"), holds(F.col("stock") >= 0, False).alias("stock_never_negative"),
+        holds(F.col("rt_produced") == F.col("rt_sold") + F.col("rt_waste") + F.col("stock"), False).alias("balance_holds"),
+        F.bool_and("rising").alias("rising"),
+        holds(~(F.col("missed_sales_qty") > 0) | (F.col("sort_order") == 2), True).alias("misses_only_on_orders"),
+        holds(~(F.col("waste_qty") > 0) | F.col("sort_order").isin(3, 4), True).alias("waste_only_on_expiry"),
+        *[F.min(c).alias(f"low_{c}") for c in totals], *[F.max(c).alias(f"high_{c}") for c in totals])
+    above = reduce(and_, [F.coalesce(F.col(f"low_{c}") >= F.lag(f"high_{c}").over(in_order()), F.lit(True)) for c in totals])
+    steps = steps.select("*", (F.col("rising") & above).alias("totals_never_fall"))
+    return steps.groupBy("product_code").agg(F.sum("rows").alias("rows"), *[F.bool_and(f).alias(f) for f in FLAGS])
 
 
 class InvariantViolation(RuntimeError):
@@ -296,9 +310,7 @@ class InvariantViolation(RuntimeError):
 
 def assert_invariants(checks: DataFrame) -> None:
     """Fail when any product has a false flag (one aggregate row reaches the driver)."""
-    flags = ["stock_never_negative", "balance_holds", "totals_never_fall",
-             "misses_only_on_orders", "waste_only_on_expiry"]
-    bad = checks.agg(*[F.count(F.when(~F.col(f), 1)).alias(f) for f in flags]).first()
-    failed = {f: bad[f] for f in flags if bad[f]}
+    bad = checks.agg(*[F.count(F.when(~F.col(f), 1)).alias(f) for f in FLAGS]).first()
+    failed = {f: bad[f] for f in FLAGS if bad[f]}
     if failed:
         raise InvariantViolation(f"projection breaks its balance laws: {failed}")

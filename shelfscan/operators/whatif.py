@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.expressions import utc_date
-from shelfscan.operators.fifo import project_ledger
+from shelfscan.operators.fifo import project_steps
 from shelfscan.operators.ledger import DATE_COLUMN, fifo_ledger, usable_inputs
 from shelfscan.operators.reports import product_totals
 from shelfscan.sources.tables import Inputs
@@ -33,8 +33,8 @@ def _compare(base: DataFrame, whatif: DataFrame) -> DataFrame:
 
 def _scenario(inputs: Inputs, edit) -> DataFrame:
     ledger = fifo_ledger(inputs)
-    base = product_totals(project_ledger(ledger))
-    whatif = product_totals(project_ledger(edit(ledger)))
+    base = product_totals(project_steps(ledger))
+    whatif = product_totals(project_steps(edit(ledger)))
     return _compare(base, whatif)
 
 
@@ -74,7 +74,7 @@ def known_at(inputs: Inputs, moment: dt.datetime) -> Inputs:
 def projection_as_known_at(inputs: Inputs, moment: dt.datetime) -> DataFrame:
     """Per product, the FIFO totals computed from rows recorded by `moment`."""
     past = known_at(inputs, moment)
-    return product_totals(project_ledger(fifo_ledger(past)))
+    return product_totals(project_steps(fifo_ledger(past)))
 
 
 def _late(table: str):
@@ -101,10 +101,10 @@ def late_row_projection_impact(inputs: Inputs) -> DataFrame:
     late_counts = late_counts.groupBy("product_code").agg(F.sum("n").alias("late_rows"))
     touched = late_counts.select("product_code")
 
-    with_all = product_totals(project_ledger(
+    with_all = product_totals(project_steps(
         fifo_ledger(u, usable=True).join(touched, "product_code", "left_semi")))
     reduced = without_late_rows(inputs)
-    without = product_totals(project_ledger(
+    without = product_totals(project_steps(
         fifo_ledger(reduced, usable=True).join(touched, "product_code", "left_semi")))
     z = F.lit(0).cast("long")
     out = (late_counts.join(with_all.alias("a"), "product_code", "left")

@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.operators import (allocation, approx, bounds, fifo, naive, quality, reports, running,
-                                 whatif)
+from shelfscan.operators import (allocation, approx, bounds, fifo, naive, planning, quality, reports,
+                                 running, simulation, whatif)
 from shelfscan.operators.ledger import (availability_ledger, expiry_ledger, fifo_ledger,
                                         production_expiry as expiry_of_production)
 from shelfscan.plans.storage import output_root, write_table
@@ -23,6 +23,7 @@ DEFAULT_HORIZON_DAYS = 14
 DEFAULT_KNOWN_AT = dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc)
 DEFAULT_EXTRA_DAYS = 2
 DEFAULT_DELAY_DAYS = 3
+DEFAULT_LOT_SIZE = 10
 
 
 # --- ledgers ----------------------------------------------------------------------------
@@ -78,6 +79,10 @@ def _projection(spark: SparkSession, folder: str) -> DataFrame:
     return fifo.fifo_stock_projection(read_inputs(spark, folder))
 
 
+def _steps(spark: SparkSession, folder: str) -> DataFrame:
+    return fifo.project_steps(fifo_ledger(read_inputs(spark, folder)))
+
+
 def fifo_stock_projection_capped(spark: SparkSession, folder: str) -> DataFrame:
     return bounds.fifo_stock_projection_capped(read_inputs(spark, folder))
 
@@ -106,7 +111,7 @@ def capped_vs_exact_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose capped and exact projections end with different bounds."""
     inputs = read_inputs(spark, folder)
     capped = reports.product_totals(bounds.fifo_stock_projection_capped(inputs))
-    exact = reports.product_totals(fifo.fifo_stock_projection(inputs))
+    exact = reports.product_totals(fifo.project_steps(fifo_ledger(inputs)))
     c, e = capped.alias("c"), exact.alias("e")
     joined = c.join(e, "product_code")
     return joined.where((F.col("c.missed_sales_qty") != F.col("e.missed_sales_qty"))
@@ -130,7 +135,7 @@ def naive_stock_projection(spark: SparkSession, folder: str) -> DataFrame:
 def naive_vs_fifo_waste_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, naive waste next to FIFO waste."""
     inputs = read_inputs(spark, folder)
-    totals = reports.product_totals(fifo.fifo_stock_projection(inputs))
+    totals = reports.product_totals(fifo.project_steps(fifo_ledger(inputs)))
     nv = naive.naive_waste_events(inputs).groupBy("product_code").agg(
         (-F.sum("qty")).alias("naive_waste"))
     z = F.lit(0).cast("long")
@@ -144,32 +149,32 @@ def naive_vs_fifo_waste_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per product FIFO totals, written as a table."""
-    df = reports.product_totals(_projection(spark, folder))
+    df = reports.product_totals(_steps(spark, folder))
     return write_table(spark, df, output_root(spark, "tables"), "product_totals")
 
 
 def top_waste_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_waste_products(reports.product_totals(_projection(spark, folder)))
+    return reports.top_waste_products(reports.product_totals(_steps(spark, folder)))
 
 
 def worst_fill_rate_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.worst_fill_rate_products(reports.product_totals(_projection(spark, folder)))
+    return reports.worst_fill_rate_products(reports.product_totals(_steps(spark, folder)))
 
 
 def daily_stock_position(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_stock_position(_projection(spark, folder))
+    return reports.daily_stock_position(_steps(spark, folder))
 
 
 def monthly_product_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_product_summary(_projection(spark, folder))
+    return reports.monthly_product_summary(_steps(spark, folder))
 
 
 def daily_network_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_network_totals(_projection(spark, folder))
+    return reports.daily_network_totals(_steps(spark, folder))
 
 
 def first_stockout_date(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.first_stockout_date(_projection(spark, folder))
+    return reports.first_stockout_date(_steps(spark, folder))
 
 
 def stockout_periods(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,12 +182,12 @@ def stockout_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_as_of_date(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.stock_as_of_date(_projection(spark, folder), as_of)
+    return reports.stock_as_of_date(_steps(spark, folder), as_of)
 
 
 def upcoming_stockouts(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
                        horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
-    return reports.upcoming_stockouts(_projection(spark, folder), as_of, horizon_days)
+    return reports.upcoming_stockouts(_steps(spark, folder), as_of, horizon_days)
 
 
 def upcoming_waste(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -258,6 +263,35 @@ def projection_invariant_check(spark: SparkSession, folder: str) -> DataFrame:
     return checks
 
 
+# --- planning -----------------------------------------------------------------------------------
+
+def available_to_promise(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and day, the units that a new order could take without harm to others."""
+    return planning.available_to_promise(_steps(spark, folder))
+
+
+def production_proposals(spark: SparkSession, folder: str, lot_size: int = DEFAULT_LOT_SIZE) -> DataFrame:
+    """The extra production runs with which every customer order could be filled."""
+    inputs = read_inputs(spark, folder)
+    return simulation.production_proposals(fifo_ledger(inputs), inputs.products, lot_size)
+
+
+def backorder_delivery_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer order line, the day it would be complete if unmet units waited for supply."""
+    return planning.backorder_delivery_dates(fifo_ledger(read_inputs(spark, folder)))
+
+
+def batch_waste_risk(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per batch on hand at the end of `as_of`, days left and the units that will be wasted."""
+    return planning.batch_waste_risk(fifo_ledger(read_inputs(spark, folder), received_date=True), as_of)
+
+
+def freshest_first_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, missed sales and waste if customers always took the freshest goods."""
+    ledger = fifo_ledger(read_inputs(spark, folder), received_date=True)
+    return simulation.freshest_first_what_if(ledger, reports.product_totals(fifo.project_steps(ledger)))
+
+
 # --- approximate statistics -------------------------------------------------------------------
 
 def approx_daily_demand_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,7 +299,7 @@ def approx_daily_demand_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 
 def approx_waste_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_waste_rate_percentiles(reports.product_totals(_projection(spark, folder)))
+    return approx.approx_waste_rate_percentiles(reports.product_totals(_steps(spark, folder)))
 
 
 def approx_distinct_products_per_day(spark: SparkSession, folder: str) -> DataFrame:

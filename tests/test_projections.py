@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import cupcake_inputs, d, make_inputs, timeline
 from fifo_reference import iterate_bounds, step_key
-from shelfscan.operators import bounds, fifo, naive, running
+from shelfscan.operators import bounds, fifo, naive, reports, running, steps
 from shelfscan.operators.ledger import fifo_ledger
 
 
@@ -208,3 +208,60 @@ def test_capped_rows_equal_the_exact_ones_once_converged(spark):
     rows = [sorted(map(tuple, df.collect()), key=str)
             for df in (fifo.fifo_stock_projection(inputs), bounds.fifo_stock_projection_capped(inputs))]
     assert rows[0] == rows[1]
+
+
+def random_inputs(spark, seed):
+    """Invented movements of three products, one without a shelf life, with ties and zero quantities."""
+    draw = random.Random(seed)
+    day = lambda: dt.date(2024, 1, 1) + dt.timedelta(days=draw.randrange(12))
+    products = [("a", None, 3), ("b", None, None), ("c", None, 0)]
+    stock = [(draw.choice("abc"), f"b{draw.randrange(9)}", draw.randrange(9), dt.date(2024, 1, 1),
+              draw.choice([None, dt.date(2024, 1, 4)])) for _ in range(25)]
+    production = [(draw.choice("abbc"), f"p{draw.randrange(40)}", draw.randrange(12), day()) for _ in range(90)]
+    orders = [(draw.choice("abc"), f"o{draw.randrange(60)}", draw.randrange(9), day()) for _ in range(120)]
+    return make_inputs(spark, products, stock, production, orders)
+
+
+def test_slices_change_no_result(spark, monkeypatch):
+    inputs = random_inputs(spark, 8)
+
+    def results():
+        projection = fifo.fifo_stock_projection(inputs)
+        frames = [projection, bounds.fifo_stock_projection_capped(inputs), bounds.lower_bound_trace(inputs),
+                  reports.stockout_periods(projection), reports.projection_invariants(projection)]
+        return [sorted(map(tuple, f.collect()), key=str) for f in frames]
+
+    whole = results()
+    monkeypatch.setattr(steps, "ROWS_PER_SLICE", 4)
+    assert steps.sliced_rows(fifo_ledger(inputs)).agg(F.max("slice")).first()[0] > 5
+    assert results() == whole
+
+
+def test_steps_give_the_totals_of_rows(spark):
+    ledger = fifo_ledger(random_inputs(spark, 9))
+    rows, solved = fifo.project_ledger(ledger), fifo.project_steps(ledger)
+    for report in (reports.product_totals, reports.daily_stock_position, reports.monthly_product_summary,
+                   reports.daily_network_totals, reports.first_stockout_date,
+                   lambda p: reports.stock_as_of_date(p, d("2024-01-06")),
+                   lambda p: reports.upcoming_stockouts(p, d("2024-01-03"), 5)):
+        assert sorted(map(tuple, report(rows).collect()), key=str) == sorted(map(tuple, report(solved).collect()), key=str)
+
+
+def test_stockout_periods_follow_the_rows(spark):
+    rows = [r.asDict() for r in fifo.fifo_stock_projection(random_inputs(spark, 10)).collect()]
+    expected = []
+    for product in "abc":
+        own = sorted((r for r in rows if r["product_code"] == product), key=lambda r: (
+            *step_key(r)[:1], r["transaction_date"] or dt.date.max, r["sort_order"], r["reference_number"]))
+        number, inside = 0, False
+        for r in own:
+            missed = r["rt_missed_sales"] if r["missed_sales_qty"] is None else r["missed_sales_qty"]
+            if r["stock"] == 0 and inside:
+                last = expected[-1]
+                expected[-1] = (*last[:3], r["transaction_date"], last[4] + 1, last[5] + missed)
+            elif r["stock"] == 0:
+                number += 1
+                expected.append((product, number, r["transaction_date"], r["transaction_date"], 1, missed))
+            inside = r["stock"] == 0
+    found = reports.stockout_periods(fifo.fifo_stock_projection(random_inputs(spark, 10))).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.operators.fifo_kernel import NO_DAY
-from shelfscan.session import shared_dir
+from shelfscan.session import new_output_dir
 
 STEP = ["product_code", "day_key", "sort_order", "slice"]
 # The running total that belongs to each measure.
@@ -33,11 +33,10 @@ def keyed_rows(ledger: DataFrame) -> DataFrame:
 def sliced_rows(ledger: DataFrame) -> DataFrame:
     """As `keyed_rows`, with large steps cut into slices by reference number.
 
-    The rows are written to the checkpoint folder, as their slices must not change between two reads.
-    Rows with the same reference number stay together.
+    The rows are written to the shared folder, as their slices must not change between two reads. Rows
+    with the same reference number stay together.
     """
-    shared_dir(ledger.sparkSession)
-    rows, step = keyed_rows(ledger).checkpoint(), STEP[:-1]
+    rows, step = _written(keyed_rows(ledger)), STEP[:-1]
     large = rows.groupBy(*step).agg(F.count("*").alias("size")).where(F.col("size") > ROWS_PER_SLICE)
     size = large.agg(F.sum("size")).first()[0]
     if size is None:
@@ -45,7 +44,14 @@ def sliced_rows(ledger: DataFrame) -> DataFrame:
     slices = -(-size // ROWS_PER_SLICE) + 1
     cut = (rows.join(large, step, "left_semi").repartitionByRange(slices, *step, "reference_number")
            .withColumn("slice", F.spark_partition_id()))
-    return rows.join(large, step, "left_anti").unionByName(cut).checkpoint()
+    return _written(rows.join(large, step, "left_anti").unionByName(cut))
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows read back from Parquet, which takes far less time and space than a checkpoint."""
+    folder = new_output_dir(rows.sparkSession, "timeline")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def in_order() -> Window:

@@ -11,13 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfscan.operators import fifo, quality, reports, running
 from shelfscan.operators.fifo import FIFO_COLUMNS
-from shelfscan.operators.ledger import fifo_ledger, is_usable, usable_inputs
-from shelfscan.plans.storage import output_root, publish, stage
+from shelfscan.operators.ledger import fifo_ledger, is_usable, union_all, usable_inputs
+from shelfscan.plans.storage import output_root, publish, stage, write_table
 from shelfscan.session import delete_path, new_output_dir, shared_dir
-from shelfscan.sources.tables import SCHEMAS, Inputs, read_csv, read_inputs, write_csv
+from shelfscan.sources.tables import (BAD_LINE, SCHEMAS, Inputs, read_csv, read_damaged_csv, read_inputs,
+                                      write_csv)
 
 PROJECTIONS = ("order_fulfilment_projection", "expiry_projection", "fifo_stock_projection")
 
@@ -136,3 +138,18 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "table_name string, rows_written bigint, rows_read bigint, rows_changed bigint")
 
+
+def load_damaged_csv(spark: SparkSession, files: dict[str, str], schemas: dict[str, T.StructType],
+                     root: str) -> DataFrame:
+    """Load CSV files into tables under `root` and list the lines that could not be loaded.
+
+    `files` gives the path of each table's files. Good lines replace the table `<root>/<name>`; a damaged
+    line does not stop the run but comes back as a row with `source_table` and `line_text`.
+    """
+    bad = []
+    for name, path in files.items():
+        read = spark.read.parquet(stage(read_damaged_csv(spark, path, schemas[name]), root, f"{name}-lines"))
+        write_table(spark, read.where(F.col(BAD_LINE).isNull()).drop(BAD_LINE), root, name)
+        bad.append(read.where(F.col(BAD_LINE).isNotNull()).select(
+            F.lit(name).alias("source_table"), F.col(BAD_LINE).alias("line_text")))
+    return union_all(*bad)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,9 +139,30 @@ _EMPTY_TEXT = "\uffff"
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header and a declared schema."""
     df = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=_EMPTY_TEXT).csv(path)
-    return df.select(*[
-        F.when(F.col(f.name) == _EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
+    return df.select(*_with_empty_text(schema))
+
+
+def _with_empty_text(schema: T.StructType) -> list[Column]:
+    return [F.when(F.col(f.name) == _EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+
+
+# Holds a line's text if it is damaged. No table has a column of that name.
+BAD_LINE = "_bad_line"
+
+
+def read_damaged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a header, some of whose lines may be damaged.
+
+    A line is damaged if its number of fields is wrong or a value does not fit its column's type. Its text
+    stands in the column BAD_LINE, which is NULL for all other lines. Line breaks end a line here even
+    within quotes, so that a missing quote can't swallow the lines that follow. Write the result before
+    reading single columns of it: Spark only checks the columns that a query asks for.
+    """
+    options = {**CSV_OPTIONS, "multiLine": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD_LINE}
+    found = spark.read.schema(T.StructType([*schema.fields, T.StructField(BAD_LINE, T.StringType())])).options(
+        **options, emptyValue=_EMPTY_TEXT).csv(path)
+    return found.select(*_with_empty_text(schema), BAD_LINE)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shelfscan.llm.batches import append_columns
+from shelfscan.llm.batches import append_columns, quoted
 from shelfscan.llm.bpe import SPLIT, ChunkCache, load_ranks
 from shelfscan.session import ship_package
 
@@ -55,20 +55,19 @@ def cut(docs: DataFrame, capacity: int, ids: str = "ids") -> DataFrame:
     Only longer documents are cut. The first piece takes what is left over, so all others are
     full. A document without tokens has one piece of length 0.
     """
-    size = (F.length(ids) / 4).cast("long")
+    size = (F.length(F.col(quoted(ids))) / 4).cast("long")
     count = F.greatest(F.lit(1), F.ceil(size / capacity))
-    number = F.col("piece")
-    first = F.col("_size") - (F.col("_count") - 1) * capacity
-    start = F.when(number == 0, 0).otherwise(first + (number - 1) * capacity)
-    others = [c for c in docs.columns if c not in (ids, "piece", "start", "length")]
-    numbered = docs.select(*others, ids, size.alias("_size"), count.alias("_count"),
-                           F.explode(F.sequence(F.lit(0), (count - 1).cast("int"))).alias("piece"))
-    return (numbered
-            .withColumn("start", start.cast("long"))
-            .withColumn("length", F.when(number == 0, first).otherwise(capacity).cast("long"))
-            .withColumn(ids, F.substring(F.col(ids), (F.col("start") * 4 + 1).cast("int"),
-                                         (F.col("length") * 4).cast("int")))
-            .drop("_size", "_count"))
+    first = size - (count - 1) * capacity
+
+    def piece(number: F.Column) -> F.Column:
+        start = F.when(number == 0, 0).otherwise(first + (number - 1) * capacity).cast("long")
+        length = F.when(number == 0, first).otherwise(capacity).cast("long")
+        own = F.substring(F.col(quoted(ids)), (start * 4 + 1).cast("int"), (length * 4).cast("int"))
+        return F.struct(number.alias("piece"), start.alias("start"), length.alias("length"), own.alias(ids))
+
+    taken = {ids.lower(), "piece", "start", "length"}
+    others = [F.col(quoted(c)) for c in docs.columns if c.lower() not in taken]
+    return docs.select(*others, F.inline(F.transform(F.sequence(F.lit(0), (count - 1).cast("int")), piece)))
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,15 +117,18 @@ def pack(pieces: DataFrame, capacity: int, total: int | None = None) -> DataFram
     groups = max(1, -(-(pieces.count() if total is None else total) // PIECES_PER_GROUP))
     pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
-    schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()),
-                         StructField("offset", LongType())])
+    # Columns travel under plain names, as pandas functions take no others.
+    plain = {name: f"c{i}" for i, name in enumerate(names)}
+    added = [StructField("sequence", LongType()), StructField("place", LongType())]
+    fields = [StructField(plain[f.name], f.dataType) for f in pieces.schema.fields]
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values([c for c in ("doc_id", "piece") if c in names], kind="stable")
-        sequence, offset = sum_of_squares(group["length"].to_numpy(), capacity)
-        number = int(group["_group"].iloc[0]) if len(group) else 0
-        return group[names].assign(sequence_id=(number << 32) + sequence, offset=offset)
-
-    group = F.pmod(F.xxhash64(*names), F.lit(groups))
-    return (pieces.withColumn("_group", group).groupBy("_group").applyInPandas(place, schema))
-
+        group = group.sort_values([plain[c] for c in ("doc_id", "piece") if c in names], kind="stable")
+        sequence, offset = sum_of_squares(group[plain["length"]].to_numpy(), capacity)
+        number = int(group["dealt"].iloc[0]) if len(group) else 0
+        return group.drop(columns="dealt").assign(sequence=(number << 32) + sequence, place=offset)
+
+    group = F.pmod(F.xxhash64(*[F.col(quoted(c)) for c in names]), F.lit(groups))
+    dealt = pieces.select(*[F.col(quoted(c)).alias(p) for c, p in plain.items()], group.alias("dealt"))
+    packed = dealt.groupBy("dealt").applyInPandas(place, StructType([*fields, *added]))
+    return packed.toDF(*names, "sequence_id", "offset")

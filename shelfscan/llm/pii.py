@@ -22,12 +22,13 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-
 IPV4 = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 # Only a digit directly beside a date or number makes it part of a longer one, so lists and ranges
 # are found value by value. A decimal fraction begins no phone number.
-DATE = (r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}"
-        r"|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])")
+DATE = (r"(?<![0-9])(?:[0-9]{4}(?:-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}"
+        r"|[0-9]{1,2}(?:\.[0-9]{1,2}\.|/[0-9]{1,2}/)[0-9]{4})(?![0-9])")
 LOCAL = (r"(?:(?:\([0-9]{3}\)|(?<![0-9]|[0-9]\.)[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}"
          r"|(?<![0-9])[0-9]{3}\.[0-9]{3}\.[0-9]{4})(?![0-9])")
 SOCIAL = r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
-CARD = (r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
+# A card number in groups of four may follow another group of four, such as a year.
+CARD = (r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3,4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
         r"(?![0-9])")
 # An international number has 8 to 15 digits in groups of any size. With some country codes its own
 # part has ten digits; otherwise it takes the groups that follow, up to one that begins another value.
@@ -42,6 +43,8 @@ ANY = "|".join((EMAIL, DATE, IPV4, CARD, SOCIAL, PHONE))
 
 # Dates are permuted among the 73,049 days from 1900 to 2099, which is 17 times 4,297.
 FIRST_DAY, DAY_MODULI = "1900-01-01", (17, 4297)
+# Three of five dates have a day above 12, so a walk that looks for one ends long before.
+DATE_STEPS = 64
 
 
 def _whole(pattern: str) -> str:
@@ -113,7 +116,11 @@ def _refill(found: Column, digits: Column) -> Column:
     return F.aggregate(runs, state, put)["out"]
 
 
-def _card(found: Column, key: Column) -> Column:
+def _valid_card(found: Column) -> Column:
+    return luhn_sum(F.regexp_replace(found, "[^0-9]", "")) % 10 == 0
+
+
+def _new_card(found: Column, key: Column) -> Column:
     digits = F.regexp_replace(found, "[^0-9]", "")
     payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
 
@@ -122,7 +129,22 @@ def _card(found: Column, key: Column) -> Column:
         return F.concat(number, check.cast("string"))
 
     new = _once(permute_digits(payload, F.concat(key, F.lit("card"))), with_check_digit)
-    return F.when(luhn_sum(digits) % 10 == 0, _once(new, lambda n: _refill(found, n))).otherwise(found)
+    return _once(new, lambda n: _refill(found, n))
+
+
+def _card(found: Column, key: Column) -> Column:
+    """Of five groups of four digits, the first four or the last four may be the card's."""
+    five = F.length(found) == 24
+    start = F.when(five & ~_valid_card(F.substring(found, 1, 19)), 6).otherwise(1)
+
+    def replaced(start: Column) -> Column:
+        size = F.when(five, 19).otherwise(F.length(found))
+        own = F.substring(found, start, size)
+        return F.when(_valid_card(own), F.concat(
+            F.substring(found, F.lit(1), start - 1), _new_card(own, key),
+            F.substring(found, start + size, F.length(found)))).otherwise(found)
+
+    return _once(start, replaced)
 
 
 def _numbers(found: Column, key: Column, kind: str) -> Column:
@@ -144,20 +166,38 @@ def _address(found: Column, key: Column) -> Column:
 
 
 def _date(found: Column, key: Column) -> Column:
+    """A date with slashes that no calendar has with the day first is read with the month first."""
     first, (below_left, below_right) = F.lit(FIRST_DAY).cast("date"), DAY_MODULI
 
-    def permuted(pattern: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(found, F.lit(pattern)).cast("date"), first)
-        inside = (day >= 0) & (day < below_left * below_right)
-        new = feistel(F.floor(day / below_right), day % below_right, DAY_MODULI,
-                      F.concat(key, F.lit("date")))
-        text = _once(new, lambda n: F.date_format(
-            F.date_add(first, (n["l"] * below_right + n["r"]).cast("int")), pattern))
-        return F.when(inside, text).otherwise(found)
-
-    return (F.when(F.substring(found, 5, 1) == "-", permuted("yyyy-MM-dd"))
-            .when(F.substring(found, 3, 1) == ".", permuted("dd.MM.yyyy"))
-            .otherwise(permuted("dd/MM/yyyy")))
+    def date(number: Column) -> Column:
+        return F.date_add(first, number.cast("int"))
+
+    def step(number: Column) -> Column:
+        new = feistel(F.floor(number / below_right), number % below_right, DAY_MODULI, F.concat(key, F.lit("date")))
+        return _once(new, lambda n: n["l"] * below_right + n["r"])
+
+    def number(pattern: str) -> Column:
+        return F.datediff(F.try_to_timestamp(found, F.lit(pattern)).cast("date"), first).cast("long")
+
+    def permuted(pattern: str, month_first: bool = False) -> Column:
+        day = number(pattern)
+        new = step(day)
+        if month_first:
+            # Steps on to a date that can't be read with the day first either, so that no two dates meet.
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(DATE_STEPS)), new, lambda n, _: F.when(
+                F.dayofmonth(date(n)) > 12, n).otherwise(step(n)))
+        text = _once(new, lambda n: F.date_format(date(n), pattern))
+        return F.when((day >= 0) & (day < below_left * below_right), text).otherwise(found)
+
+    def either(long: str, short: str, month_first: bool = False) -> Column:
+        """Both parts with two digits, or as few as they need."""
+        return F.when(F.length(found) == 10, permuted(long, month_first)).otherwise(permuted(short, month_first))
+
+    return (F.when(found.rlike("^[0-9]{4}-"), either("yyyy-MM-dd", "yyyy-M-d"))
+            .when(found.rlike("^[0-9]{4}/"), either("yyyy/MM/dd", "yyyy/M/d"))
+            .when(found.contains("."), either("dd.MM.yyyy", "d.M.yyyy"))
+            .when(number("d/M/yyyy").isNotNull(), either("dd/MM/yyyy", "d/M/yyyy"))
+            .otherwise(either("MM/dd/yyyy", "M/d/yyyy", month_first=True)))
 
 
 def _email(found: Column, key: Column) -> Column:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.batches import append_columns
+from shelfscan.llm.batches import append_columns, free_name
 from shelfscan.llm.components import connected_components
 from shelfscan.session import shared_dir, ship_package
 
@@ -264,7 +264,8 @@ def keep_first(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> Da
 
     Rows that repeat a kept `doc_id` stay with it, and rows without `doc_id` stay.
     """
+    name = free_name("_kept", docs.columns)
     kept = (near_duplicates(docs, shingle_words, distance)
             .where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+            .select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")

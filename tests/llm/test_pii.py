@@ -108,3 +108,25 @@ def test_very_long_texts_repeated_rows_and_other_columns(spark):
     assert len(rows) == 2 and rows[0] == rows[1]
     assert rows[0]["n_chars"] == len(long) and rows[0]["found"] == "a" and "1980-02-29" not in rows[0]["text"]
     assert pseudonymise(df.limit(0), "k").count() == 0
+
+
+def test_dates_in_any_order_of_parts_are_replaced(spark):
+    # Made-up birthdays: the same day in several forms, then days that only exist month first.
+    same = replaced(spark, ["1980-02-29", "1980/02/29", "29/02/1980", "29/2/1980", "1980-2-29", "29.2.1980", "02/29/1980"])
+    days = [dt.datetime.strptime(t, f).date() for t, f in zip(
+        same, ["%Y-%m-%d", "%Y/%m/%d", "%d/%m/%Y", "%d/%m/%Y", "%Y-%m-%d", "%d.%m.%Y"])]
+    assert len(set(days)) == 1 and days[0] != dt.date(1980, 2, 29)
+    month_first = [f"{m:02}/{d}/{y}" for m in (1, 12) for d in range(13, 32) for y in (1980, 1999)]
+    found = replaced(spark, [*month_first, "1/31/1980", "13/13/1980", "02/30/1980"])
+    assert found[-2:] == ["13/13/1980", "02/30/1980"] and same[-1] != "02/29/1980"
+    new = [dt.datetime.strptime(t, "%m/%d/%Y") for t in found[:-2]]
+    assert all(d.day > 12 for d in new) and len(set(new)) == len(month_first)
+    assert new[-1] == new[month_first.index("01/31/1980")] and not set(found[:-2]) & set(month_first)
+
+
+def test_card_numbers_beside_another_group_are_replaced(spark):
+    # A test card number.
+    card = "4111 1111 1111 1111"
+    plain, after, before, neither = replaced(spark, [card, f"2020 {card}", f"{card} 2020", f"2020 {card[:-1]}2"])
+    assert plain != card and after == f"2020 {plain}" and before == f"{plain} 2020"
+    assert neither == f"2020 {card[:-1]}2"

@@ -26,13 +26,13 @@ def tables(spark, tmp_path_factory):
         # Made up for the test: shouted junk, and a harmless stand-in for insults.
         junk, toxic = i % 5 == 1, i % 5 == 2
         text = text.upper().replace(" ", "!! ") if junk else text + " grumblefrotz" * toxic
-        docs.append((i, text, "en", "a", len(text), "extra"))
+        docs.append((i, text, "en", "a", len(text), *["extra"] * 4))
         labels.append((i, int(not junk), int(toxic)))
-    docs += [(1000 + i, docs[5 * i][1], "en", "b", None, None) for i in range(40)]
-    docs += [(2000, None, None, None, None, None), (2000, None, None, None, None, None)]
+    docs += [(1000 + i, docs[5 * i][1], "en", "b", None, *[None] * 4) for i in range(40)]
+    docs += [(2000, *[None] * 8)] * 2
     folder = str(tmp_path_factory.mktemp("corpus"))
     spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long, "
-                          "_score string").write.parquet(f"{folder}/documents.parquet")
+                          "_SCORE string, _kept string, `_in_0` string, `a.b` string").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     return folder
 

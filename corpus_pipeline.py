@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.llm import pii, quality, queries, simhash, toxicity
+from shelfscan.llm.batches import free_name, quoted
 from shelfscan.session import new_output_dir
 
 
 def _scored(docs: DataFrame, score, model) -> tuple[DataFrame, F.Column]:
     """`docs` with a score under a name that none of its columns has, and that column."""
-    name = "_score"
-    while name in docs.columns:
-        name += "_"
+    name = free_name("_score", docs.columns)
     return score(docs, model, output=name), F.col(name)
 
 
@@ -26,7 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the compression classifier finds bad."""
     model = quality.fit_quality(docs, queries.table(spark, sf_dir, "labels"))
     scored, score = _scored(docs, quality.score_quality, model)
-    return scored.where(score >= queries.QUALITY_THRESHOLD).select(docs.columns)
+    return scored.where(score >= queries.QUALITY_THRESHOLD).select(*[quoted(c) for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(queries.table(spark, sf_dir, "documents"),
                                   queries.table(spark, sf_dir, "labels"))
     scored, score = _scored(docs, toxicity.score_toxicity, model)
-    return scored.where(score < queries.TOXICITY_THRESHOLD).select(docs.columns)
+    return scored.where(score < queries.TOXICITY_THRESHOLD).select(*[quoted(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

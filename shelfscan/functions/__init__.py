@@ -1,8 +1,5 @@
 """Column expressions shared by the operators (all built-in Spark functions)."""
 
-from shelfscan.functions.expressions import (
-    WASTE_PREFIX, add_days, clamp, timeline_order, utc_date, utc_hour, waste_label,
-)
+from shelfscan.functions.expressions import WASTE_PREFIX, add_days, utc_date, utc_hour, waste_label
 
-__all__ = ["WASTE_PREFIX", "add_days", "clamp", "timeline_order", "utc_date", "utc_hour",
-           "waste_label"]
+__all__ = ["WASTE_PREFIX", "add_days", "utc_date", "utc_hour", "waste_label"]

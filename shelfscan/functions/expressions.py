@@ -25,11 +25,6 @@ def add_days(day: Column, days: Column) -> Column:
     return F.when(days >= 0, F.date_add(day, days.cast("int")))
 
 
-def clamp(x: Column, lo: Column, hi: Column) -> Column:
-    """min(max(x, lo), hi) with SQL NULL propagation."""
-    return F.least(F.greatest(x, lo), hi)
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
@@ -39,14 +34,3 @@ def utc_hour(ts: Column) -> Column:
     """The UTC hour of a timestamp, truncated, as a timestamp."""
     return F.timestamp_micros(
         F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
-
-
-def timeline_order(with_reference: bool = True) -> list[Column]:
-    """Order of events within one product: day (undated last), then sort_order, then reference.
-
-    String comparison is binary, so `CO-10` comes before `CO-9`.
-    """
-    cols = [F.col("transaction_date").asc_nulls_last(), F.col("sort_order").asc_nulls_last()]
-    if with_reference:
-        cols.append(F.col("reference_number").asc_nulls_last())
-    return cols

@@ -34,7 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return builder.getOrCreate()
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -44,7 +44,7 @@ def ship_package(spark: SparkSession) -> None:
     Spark distributes to every executor.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     zip_path = os.path.join(tempfile.mkdtemp(prefix="shelfscan-pyfiles-"), "shelfscan.zip")
@@ -56,7 +56,7 @@ def ship_package(spark: SparkSession) -> None:
                     arc = os.path.join("shelfscan", os.path.relpath(full, pkg_dir))
                     zf.write(full, arc)
     sc.addPyFile(zip_path)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -109,14 +109,5 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(s.getFileSystem(conf).rename(s, d))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isDirectory())
-
-
 __all__ = ["RECOMMENDED_CONF", "local_session", "ship_package", "shared_dir", "new_output_dir", "path_exists",
-           "delete_path", "rename_path", "list_dirs"]
+           "delete_path", "rename_path"]

@@ -23,7 +23,7 @@ from shelfscan.operators.steps import STEP, TOTALS, keyed_rows, sliced_rows, wit
 from shelfscan.session import ship_package
 from shelfscan.sources.tables import Inputs
 
-ORDER_ROW, EXPIRY_ROWS = 2, (3, 4)
+PRODUCTION_ROW, ORDER_ROW, EXPIRY_ROWS = 1, 2, (3, 4)
 
 FIFO_COLUMNS = ["product_code", "reference_number", "sort_order", "transaction_date",
                 "produced_qty", "ordered_qty", "potential_waste_qty", "sold_qty",

@@ -36,7 +36,7 @@ def sliced_rows(ledger: DataFrame) -> DataFrame:
     The rows are written to the shared folder, as their slices must not change between two reads. Rows
     with the same reference number stay together.
     """
-    rows, step = _written(keyed_rows(ledger)), STEP[:-1]
+    rows, step = written(keyed_rows(ledger)), STEP[:-1]
     large = rows.groupBy(*step).agg(F.count("*").alias("size")).where(F.col("size") > ROWS_PER_SLICE)
     size = large.agg(F.sum("size")).first()[0]
     if size is None:
@@ -44,10 +44,10 @@ def sliced_rows(ledger: DataFrame) -> DataFrame:
     slices = -(-size // ROWS_PER_SLICE) + 1
     cut = (rows.join(large, step, "left_semi").repartitionByRange(slices, *step, "reference_number")
            .withColumn("slice", F.spark_partition_id()))
-    return _written(rows.join(large, step, "left_anti").unionByName(cut))
+    return written(rows.join(large, step, "left_anti").unionByName(cut))
 
 
-def _written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame) -> DataFrame:
     """The rows read back from Parquet, which takes far less time and space than a checkpoint."""
     folder = new_output_dir(rows.sparkSession, "timeline")
     rows.write.parquet(folder)

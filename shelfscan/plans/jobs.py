@@ -11,10 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.operators import (allocation, approx, bounds, fifo, naive, planning, quality, reports,
-                                 running, simulation, whatif)
+from shelfscan.operators import (allocation, approx, bounds, fifo, naive, planning, promises, quality, reports,
+                                 running, simulation, trace, whatif)
 from shelfscan.operators.ledger import (availability_ledger, expiry_ledger, fifo_ledger,
-                                        production_expiry as expiry_of_production)
+                                        production_expiry as expiry_of_production, usable_inputs)
 from shelfscan.plans.storage import output_root, write_table
 from shelfscan.sources.tables import read_inputs, read_table
 
@@ -292,6 +292,22 @@ def freshest_first_what_if(spark: SparkSession, folder: str) -> DataFrame:
     return simulation.freshest_first_what_if(ledger, reports.product_totals(fifo.project_steps(ledger)))
 
 
+def batch_order_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Which batch each customer order line was served from, to find the customers of a faulty batch."""
+    return trace.batch_order_trace(fifo_ledger(read_inputs(spark, folder), received_date=True))
+
+
+def order_promises(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer order line, the units that can be promised for certain when it is booked."""
+    inputs = usable_inputs(read_inputs(spark, folder))
+    return promises.order_promises(fifo_ledger(inputs, usable=True), inputs.customer_orders)
+
+
+def production_cut_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much each planned production run can shrink without one more missed sale."""
+    return simulation.production_cut_proposals(fifo_ledger(read_inputs(spark, folder), received_date=True))
+
+
 # --- approximate statistics -------------------------------------------------------------------
 
 def approx_daily_demand_quantiles(spark: SparkSession, folder: str) -> DataFrame:

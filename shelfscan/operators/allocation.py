@@ -1,102 +1,20 @@
-"""Batch-level reading of the exact FIFO projection: where each batch's units went.
-
-Sell-through takes each batch's waste from its own expiry row. The age reports need the day on which
-units left, so they read the projection as a queue. In it, units leave a product's stock oldest first: a sale takes the oldest units on
-hand and an expiry wastes the oldest. Lay a product's units on one line in arrival order. Each
-receipt (stock batch or production run) covers the next interval of the line, and each sale or
-waste step consumes the next interval from the front, so both sequences are contiguous runs of
-intervals on the same line. Cutting the line at every interval start gives segments that lie in
-exactly one batch and in at most one consumption step (none for units still on hand).
-
-Plan: the projection is aggregated per step, every receipt and consumption step becomes one
-breakpoint row keyed by (product, position), the current batch and consumption step are carried
-forward along each product's line (`sweep.carry_forward`, which splits busy products over many
-tasks), and each breakpoint then yields one segment. The reports are plain aggregations of the
-segments, so no task ever holds a product's whole history.
-"""
+"""Sell-through of batches: how much of each was sold, wasted or is still on hand in the projection."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.expressions import WASTE_PREFIX
 from shelfscan.operators.fifo import ORDER_ROW
 from shelfscan.operators.reports import row_amounts
-from shelfscan.operators.sweep import carry_forward
 
 # Receipt kinds by the projection's sort_order (0 stock receipt, 1 production receipt).
 SOURCE_BY_SORT_ORDER = {0: "stock_batch", 1: "production_order"}
 
-SEGMENT_COLUMNS = ["product_code", "reference_number", "source", "received_date",
-                   "received_qty", "kind", "consumed_date", "units"]
-
 SELL_THROUGH_COLUMNS = ["product_code", "reference_number", "source", "received_date",
                         "received_qty", "sold_qty", "wasted_qty", "on_hand_qty", "sell_through"]
 
-_CONSUMED_TYPE = "struct<end:bigint,kind:string,day:date>"
-
-STOCK_AGE_COLUMNS = ["product_code", "age_days", "units_sold", "share_of_units",
-                     "cumulative_share"]
-
-
-def _source() -> F.Column:
-    out = None
-    for order, name in SOURCE_BY_SORT_ORDER.items():
-        cond = F.col("sort_order") == order
-        out = F.when(cond, name) if out is None else out.when(cond, name)
-    return out
-
-
-def consumption_segments(projection: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
-    """Per product, the units of each batch split by what happened to them.
-
-    One row per maximal run of a batch's units that share a fate: kind is 'sold' or 'wasted'
-    (with consumed_date the day of the sale or expiry) or 'on_hand' (consumed_date NULL).
-    """
-    steps = projection.groupBy("product_code", "transaction_date", "sort_order",
-                               "reference_number").agg(
-        F.sum("produced_qty").alias("produced"),
-        F.sum(F.coalesce("sold_qty", F.lit(0))).alias("sold"),
-        F.sum(F.coalesce("waste_qty", F.lit(0))).alias("wasted"),
-        F.max("rt_produced").alias("p_end"),
-        F.max(F.col("rt_sold") + F.col("rt_waste")).alias("c_end"))
-
-    batch = F.struct(F.col("p_end").alias("end"), F.col("reference_number").alias("ref"),
-                     _source().alias("source"), F.col("transaction_date").alias("day"),
-                     F.col("produced").alias("qty"))
-    receipts = steps.where(F.col("produced") > 0).select(
-        "product_code", (F.col("p_end") - F.col("produced")).alias("pos"),
-        batch.alias("batch"), F.lit(None).cast(_CONSUMED_TYPE).alias("consumed"))
-
-    used = F.col("sold") + F.col("wasted")
-    consumed = F.struct(F.col("c_end").alias("end"),
-                        F.when(F.col("sold") > 0, "sold").otherwise("wasted").alias("kind"),
-                        F.col("transaction_date").alias("day"))
-    consumption = steps.where(used > 0).select(
-        "product_code", (F.col("c_end") - used).alias("pos"),
-        F.lit(None).cast(receipts.schema["batch"].dataType).alias("batch"),
-        consumed.alias("consumed"))
-
-    # At most one receipt and one consumption step start at a position with units.
-    points = (receipts.unionByName(consumption)
-              .groupBy("product_code", "pos")
-              .agg(F.max("batch").alias("batch"), F.max("consumed").alias("consumed")))
-    kwargs = {} if rows_per_chunk is None else {"rows_per_chunk": rows_per_chunk}
-    swept = carry_forward(points, "product_code", ["pos"], ["batch", "consumed"], **kwargs)
-
-    active = F.col("consumed").isNotNull() & (F.col("consumed.end") > F.col("pos"))
-    seg_end = F.when(active, F.least("batch.end", "consumed.end")).otherwise(F.col("batch.end"))
-    return swept.where(F.col("batch").isNotNull() & (F.col("batch.end") > F.col("pos"))).select(
-        "product_code", F.col("batch.ref").alias("reference_number"),
-        F.col("batch.source").alias("source"), F.col("batch.day").alias("received_date"),
-        F.col("batch.qty").alias("received_qty"),
-        F.when(active, F.col("consumed.kind")).otherwise("on_hand").alias("kind"),
-        F.when(active, F.col("consumed.day")).alias("consumed_date"),
-        (seg_end - F.col("pos")).alias("units"))
-
 
 def batch_sell_through(projection: DataFrame) -> DataFrame:
     """Per stock batch or production run: units sold, wasted and still on hand, and the share sold.
@@ -124,24 +42,6 @@ def batch_sell_through(projection: DataFrame) -> DataFrame:
             .select(*SELL_THROUGH_COLUMNS))
 
 
-def sold_stock_age(segments: DataFrame) -> DataFrame:
-    """Per product, units sold by their age in days at the moment of sale.
-
-    age_days is the sale day minus the receipt day of the batch the units came from. The
-    shares are of the product's units sold; cumulative_share runs from the youngest age.
-    """
-    sold = segments.where(F.col("kind") == "sold").select(
-        "product_code", F.datediff("consumed_date", "received_date").alias("age_days"), "units")
-    dist = sold.groupBy("product_code", "age_days").agg(F.sum("units").alias("units_sold"))
-    product = Window.partitionBy("product_code")
-    upto = (Window.partitionBy("product_code").orderBy(F.col("age_days").asc_nulls_last())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("units_sold").over(product)
-    return dist.select("product_code", "age_days", "units_sold",
-                       (F.col("units_sold") / total).alias("share_of_units"),
-                       (F.sum("units_sold").over(upto) / total).alias("cumulative_share"))
-
-
 SHELF_LIFE_COLUMNS = ["shelf_life_days", "products", "batches", "received_qty", "sold_qty",
                       "wasted_qty", "on_hand_qty", "sell_through", "waste_rate"]
 
@@ -161,25 +61,3 @@ def sell_through_by_shelf_life(per_batch: DataFrame, products: DataFrame) -> Dat
         (F.col("sold_qty") / F.col("received_qty")).alias("sell_through"),
         (F.col("wasted_qty") / F.col("received_qty")).alias("waste_rate"),
     ).orderBy(F.col("shelf_life_days").asc_nulls_last())
-
-
-STOCK_ON_HAND_AGE_COLUMNS = ["product_code", "age_days", "units_on_hand", "share_of_units"]
-
-
-def stock_age_on_hand(segments: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per product, units on hand at the end of `as_of` by their age in days on that day.
-
-    A unit is on hand if its batch was received on or before `as_of` and it was not sold or
-    wasted by then (undated consumption comes last, so it counts as still on hand). Each
-    segment is consumed in one step, so it is either wholly on hand or wholly gone.
-    """
-    day = F.lit(as_of)
-    held = segments.where((F.col("received_date") <= day) & (
-        (F.col("kind") == "on_hand") | F.col("consumed_date").isNull()
-        | (F.col("consumed_date") > day)))
-    dist = held.groupBy("product_code",
-                        F.datediff(day, F.col("received_date")).alias("age_days")).agg(
-        F.sum("units").alias("units_on_hand"))
-    total = F.sum("units_on_hand").over(Window.partitionBy("product_code"))
-    return dist.select("product_code", "age_days", "units_on_hand",
-                       (F.col("units_on_hand") / total).alias("share_of_units"))

@@ -24,8 +24,8 @@ from shelfscan.operators.sweep import DEFAULT_ROWS_PER_CHUNK, carry_forward
 from shelfscan.session import ship_package
 
 
-def sell_oldest(movements: list[dict]) -> Iterator[tuple[int, int, int, int, int]]:
-    """Each run of units sold: day received, day sold, first unit on the lines of goods and of orders, size.
+def sell_oldest(movements: list[dict]) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """Each run of units sold: day received, last day, day sold, first unit on the lines of goods and of orders, size.
 
     `movements` are those of `daily_movements`.
     """
@@ -42,7 +42,7 @@ def sell_oldest(movements: list[dict]) -> Iterator[tuple[int, int, int, int, int
                 on_hand.popleft()
                 continue
             taken = min(wanted, there)
-            yield since, m["day"], unit, ordered + m["ordered"] - wanted, taken
+            yield since, last_day, m["day"], unit, ordered + m["ordered"] - wanted, taken
             wanted -= taken
             on_hand[0][2:] = unit + taken, there - taken
             if taken == there:
@@ -51,17 +51,17 @@ def sell_oldest(movements: list[dict]) -> Iterator[tuple[int, int, int, int, int
 
 
 def units_sold(ledger: DataFrame) -> DataFrame:
-    """Per product, runs of units received on one day and sold on one day, with their place on both lines.
+    """Per product, runs of units received, expiring and sold on the same days, with their place on both lines.
 
     `ledger` is a `fifo_ledger` with `received_date`, here and below.
     """
     ship_package(ledger.sparkSession)
-    columns = ["received", "sold", "unit", "ordered_unit", "units"]
-    schema = pa.schema([("product_code", pa.string()), *[(c, pa.int32()) for c in columns[:2]],
-                        *[(c, pa.int64()) for c in columns[2:]]])
+    columns = ["received", "last_day", "sold", "unit", "ordered_unit", "units"]
+    schema = pa.schema([("product_code", pa.string()), *[(c, pa.int32()) for c in columns[:3]],
+                        *[(c, pa.int64()) for c in columns[3:]]])
     return daily_movements(ledger).mapInArrow(
         each_product("movements", lambda p: [dict(zip(columns, run)) for run in sell_oldest(p["movements"])], schema),
-        "product_code string, received int, sold int, unit long, ordered_unit long, units long")
+        "product_code string, received int, last_day int, sold int, unit long, ordered_unit long, units long")
 
 
 def _overlaps(left: DataFrame, right: DataFrame, rows_per_chunk: int) -> DataFrame:
@@ -111,3 +111,30 @@ def batch_order_trace(ledger: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_
         F.col("left.of").alias("left"))
     return _overlaps(from_batches, on_line("ordered_qty", order, "right"), rows_per_chunk).select(
         "product_code", "left.of.*", "right.of.*", F.col("units").alias("delivered_qty"))
+
+
+def sold_stock_age(sold: DataFrame) -> DataFrame:
+    """Per product, the units of `units_sold` by their age in days when sold.
+
+    The shares are of the product's units sold; cumulative_share runs from the youngest age.
+    """
+    ages = sold.groupBy("product_code", (F.col("sold") - F.col("received")).alias("age_days")).agg(
+        F.sum("units").alias("units_sold"))
+    product = Window.partitionBy("product_code")
+    total = F.sum("units_sold").over(product)
+    upto = product.orderBy("age_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ages.select("product_code", "age_days", "units_sold", (F.col("units_sold") / total).alias("share_of_units"),
+                       (F.sum("units_sold").over(upto) / total).alias("cumulative_share"))
+
+
+def stock_age_on_hand(ledger: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per product, units on hand at the end of `as_of` by their age in days: received, neither sold nor expired."""
+    day = F.unix_date(F.lit(as_of))
+    received = keyed_rows(ledger).where(F.col("sort_order").isin(*EXPIRY_ROWS)).select(
+        "product_code", F.unix_date("received_date").alias("received"), F.col("day_key").alias("last_day"),
+        F.col("potential_waste_qty").alias("units"))
+    gone = units_sold(ledger).where(F.col("sold") <= day).select("product_code", "received", "last_day", -F.col("units"))
+    ages = received.union(gone).where((F.col("received") <= day) & (F.col("last_day") > day)).groupBy(
+        "product_code", (day - F.col("received")).alias("age_days")).agg(F.sum("units").alias("units_on_hand"))
+    total = F.sum("units_on_hand").over(Window.partitionBy("product_code"))
+    return ages.where("units_on_hand > 0").withColumn("share_of_units", F.col("units_on_hand") / total)

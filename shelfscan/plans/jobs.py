@@ -206,15 +206,13 @@ def batch_sell_through(spark: SparkSession, folder: str) -> DataFrame:
 
 def sold_stock_age(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, the distribution of units sold over their age in days when sold."""
-    segments = allocation.consumption_segments(_projection(spark, folder))
-    return allocation.sold_stock_age(segments)
+    return trace.sold_stock_age(trace.units_sold(fifo_ledger(read_inputs(spark, folder), received_date=True)))
 
 
 def stock_age_on_hand(spark: SparkSession, folder: str,
                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per product, units on hand at the end of `as_of` by age in days."""
-    segments = allocation.consumption_segments(_projection(spark, folder))
-    return allocation.stock_age_on_hand(segments, as_of)
+    return trace.stock_age_on_hand(fifo_ledger(read_inputs(spark, folder), received_date=True), as_of)
 
 
 def sell_through_by_shelf_life(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,105 +1,16 @@
-"""Batch sell-through and sold-stock age against a unit-by-unit queue simulation."""
+"""Batch sell-through next to the projection, and values carried along a split timeline."""
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
-from builders import cupcake_inputs, d, make_inputs
+from builders import d, make_inputs
 from shelfscan.operators import allocation, fifo
 from shelfscan.operators.sweep import carry_forward
 
 
-def _steps(projection):
-    """Projection steps in timeline order, as (product, day, sort_order, ref, p, s, w)."""
-    rows = (projection.groupBy("product_code", "transaction_date", "sort_order",
-                               "reference_number")
-            .agg(F.sum("produced_qty").alias("p"),
-                 F.sum(F.coalesce("sold_qty", F.lit(0))).alias("s"),
-                 F.sum(F.coalesce("waste_qty", F.lit(0))).alias("w"))
-            .collect())
-    far = d("9999-12-31")
-    return sorted(rows, key=lambda r: (r.product_code, r.transaction_date or far, r.sort_order,
-                                       r.reference_number))
-
-
-def _simulate(projection):
-    """Walk every product's units oldest first: sales and waste both take the front."""
-    batches = {}
-    ages = defaultdict(int)
-    queues = defaultdict(deque)
-    for r in _steps(projection):
-        q = queues[r.product_code]
-        if r.p > 0:
-            key = (r.product_code, r.reference_number, r.sort_order, r.transaction_date)
-            batches[key] = {"received": r.p, "sold": 0, "wasted": 0}
-            q.append([key, r.transaction_date, r.p])
-        for kind, amount in (("sold", r.s), ("wasted", r.w)):
-            while amount > 0:
-                head = q[0]
-                take = min(amount, head[2])
-                batches[head[0]][kind] += take
-                if kind == "sold":
-                    ages[(r.product_code, (r.transaction_date - head[1]).days)] += take
-                head[2] -= take
-                amount -= take
-                if head[2] == 0:
-                    q.popleft()
-    for b in batches.values():
-        b["on_hand"] = b["received"] - b["sold"] - b["wasted"]
-    return batches, dict(ages)
-
-
-def _check(projection, rows_per_chunk=None):
-    segments = allocation.consumption_segments(projection, rows_per_chunk)
-    expected_batches, expected_ages = _simulate(projection)
-
-    got = defaultdict(int)
-    for r in segments.collect():
-        got[(r.product_code, r.reference_number, r.received_date, r.kind)] += r.units
-    assert got == {(code, ref, day, kind): units for (code, ref, _, day), b in expected_batches.items()
-                   for kind, units in b.items() if kind != "received" and units}
-
-    ages = allocation.sold_stock_age(segments).collect()
-    assert {(r.product_code, r.age_days): r.units_sold for r in ages} == expected_ages
-    by_product = defaultdict(list)
-    for r in ages:
-        by_product[r.product_code].append(r)
-    for rows in by_product.values():
-        assert sum(r.share_of_units for r in rows) == pytest.approx(1.0)
-        assert max(r.cumulative_share for r in rows) == pytest.approx(1.0)
-
-
-def test_sample_timeline_matches_simulation(spark):
-    _check(fifo.fifo_stock_projection(cupcake_inputs(spark)))
-
-
-def test_many_chunks_match_one(spark):
-    _check(fifo.fifo_stock_projection(cupcake_inputs(spark)), rows_per_chunk=3)
-
-
-def test_odd_rows(spark):
-    # Zero quantities, repeated identical rows, tied references, a batch that never expires,
-    # a product with demand only, and a second product sharing the days.
-    stock = [("a", "s1", 5, d("2024-01-01"), d("2024-01-04")),
-             ("a", "s1", 5, d("2024-01-01"), d("2024-01-04")),
-             ("a", "s0", 0, d("2024-01-01"), d("2024-01-05")),
-             ("a", "s2", 4, d("2024-01-02"), None),
-             ("b", "t1", 7, d("2024-01-01"), d("2024-01-03"))]
-    production = [("a", "p1", 6, d("2024-01-03")), ("b", "p2", 3, d("2024-01-02"))]
-    orders = [("a", "o1", 3, d("2024-01-02")), ("a", "o2", 2, d("2024-01-02")),
-              ("a", "o2", 1, d("2024-01-02")), ("a", "o3", 9, d("2024-01-06")),
-              ("b", "o4", 2, d("2024-01-04")), ("c", "o5", 4, d("2024-01-01")),
-              ("b", "o6", 0, d("2024-01-02"))]
-    products = [("a", "apple", 3), ("b", "bread", 2), ("c", "cake", 1)]
-    proj = fifo.fifo_stock_projection(make_inputs(spark, products=products, stock=stock,
-                                                  production=production, orders=orders))
-    _check(proj)
-    _check(proj, rows_per_chunk=2)
-
-
 def test_carry_forward_across_chunks(spark):
     rows = [("k", i, i * 10 if i % 4 == 0 else None) for i in range(1, 30)]
     rows += [("j", i, None if i < 3 else -i) for i in range(1, 8)]
@@ -133,7 +44,6 @@ def test_batches_agree_with_the_projection_on_odd_tables(spark, data_dir):
     from shelfscan.sources.tables import read_inputs
 
     proj = fifo.fifo_stock_projection(read_inputs(spark, f"{data_dir}/odd"))
-    _check(proj)
     rows = allocation.batch_sell_through(proj).collect()
     assert all(min(r.sold_qty, r.wasted_qty, r.on_hand_qty) >= 0 for r in rows)
     sold, wasted, expired = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -179,31 +89,3 @@ def test_sell_through_by_shelf_life_adds_up_batches(spark):
                                    e["wasted"], e["on_hand"])
         assert r.sell_through == pytest.approx(e["sold"] / e["received"])
         assert r.waste_rate == pytest.approx(e["wasted"] / e["received"])
-
-
-def test_stock_age_on_hand_adds_up_to_stock_as_of(spark, data_dir):
-    """On tables with NULLs, repeated rows and repeated keys, units on hand by age add up to
-    the projection's stock after the last event of the day."""
-    import datetime as dt
-
-    from shelfscan.operators import reports
-    from shelfscan.sources.tables import read_inputs
-
-    proj = fifo.fifo_stock_projection(read_inputs(spark, f"{data_dir}/odd"))
-    segments = allocation.consumption_segments(proj)
-    for as_of in (dt.date(2024, 6, 30), dt.date(2025, 6, 30)):
-        ages = allocation.stock_age_on_hand(segments, as_of)
-        assert ages.where(F.col("age_days") < 0).count() == 0
-        got = {r.product_code: r.units for r in ages.groupBy("product_code")
-               .agg(F.sum("units_on_hand").alias("units")).collect()}
-        want = {r.product_code: r.stock
-                for r in reports.stock_as_of_date(proj, as_of).collect() if r.stock}
-        assert got == want
-
-
-def test_stock_age_on_hand_sample(spark):
-    proj = fifo.fifo_stock_projection(cupcake_inputs(spark))
-    segments = allocation.consumption_segments(proj)
-    rows = allocation.stock_age_on_hand(segments, d("2024-08-08")).collect()
-    # Stock after 2024-08-08 is 15 units, all from the run received on 2024-08-07.
-    assert [(r.age_days, r.units_on_hand) for r in rows] == [(1, 15)]

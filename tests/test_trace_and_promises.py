@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from builders import T0, make_inputs
+from builders import T0, cupcake_inputs, make_inputs
 from shelfscan.operators import fifo, promises, reports, simulation, trace
 from shelfscan.operators.ledger import fifo_ledger, usable_inputs
 from shelfscan.sources.tables import read_inputs
@@ -57,6 +57,43 @@ def test_each_delivery_is_traced_to_its_batch(ledger, rows_per_chunk):
     assert Counter(map(tuple, trace.batch_order_trace(ledger, rows_per_chunk).collect())) == expected
 
 
+def test_ages_follow_from_the_deliveries(ledger):
+    rows = by_product(ledger)
+    expected = Counter()
+    for product, own in rows.items():
+        for _, _, made, _, _, day, units in serve(own):
+            expected[product, (day - made).days] += units
+    found = trace.sold_stock_age(trace.units_sold(ledger)).collect()
+    assert {r[:2]: r["units_sold"] for r in found} == expected
+    for product in {r[0] for r in found}:
+        own = [r for r in found if r[0] == product]
+        assert sum(r["share_of_units"] for r in own) == pytest.approx(1)
+        assert max(own, key=lambda r: r["age_days"])["cumulative_share"] == pytest.approx(1)
+
+
+@pytest.mark.parametrize("day", [0, 3, 9])
+def test_goods_on_hand_are_neither_sold_nor_expired(ledger, day):
+    as_of = START + dt.timedelta(days=day)
+    expected = Counter()
+    for product, own in by_product(ledger).items():
+        here = lambda made, last: made <= as_of and (last is None or last > as_of)
+        for r in own:
+            if r["sort_order"] > 2 and here(r["received_date"], r["transaction_date"]):
+                expected[product, (as_of - r["received_date"]).days] += r["potential_waste_qty"]
+        for _, _, made, last, _, sold, units in serve(own):
+            if here(made, last) and sold <= as_of:
+                expected[product, (as_of - made).days] -= units
+    found = trace.stock_age_on_hand(ledger, as_of).collect()
+    assert found and {r[:2]: r["units_on_hand"] for r in found} == +expected
+
+
+def test_age_of_the_sample_product(spark):
+    # All 15 units left on 8 August are from the run of the day before.
+    ledger = fifo_ledger(cupcake_inputs(spark), received_date=True)
+    rows = trace.stock_age_on_hand(ledger, dt.date(2024, 8, 8)).collect()
+    assert [(r["age_days"], r["units_on_hand"]) for r in rows] == [(1, 15)]
+
+
 @pytest.mark.parametrize("rows_per_chunk", [7, 1_000_000])
 def test_whoever_books_first_is_promised_most(ledger, inputs, rows_per_chunk):
     rows = {p: [r for r in own if r["sort_order"] != 2] for p, own in by_product(ledger).items()}
@@ -118,3 +155,26 @@ def test_laws_hold_on_tables_with_odd_rows(spark, data_dir):
     traced = trace.batch_order_trace(ledger)
     late = traced.where("delivered_qty <= 0 OR delivery_date < production_date OR delivery_date > expiration_date")
     assert late.isEmpty() and not traced.isEmpty()
+
+
+def test_ages_add_up_to_the_projection_where_batches_expire_in_order(spark, data_dir):
+    ledger = fifo_ledger(read_inputs(spark, f"{data_dir}/odd"), received_date=True).persist()
+    ordered, batches = set(), defaultdict(list)
+    for r in ledger.where("sort_order > 2").select("product_code", "received_date", "transaction_date").collect():
+        batches[r[0]].append((r[1], r[2] or dt.date.max))
+    for product, own in batches.items():
+        expiries = [last_day for _, last_day in sorted(own)]
+        if expiries == sorted(expiries):
+            ordered.add(product)
+    steps = fifo.project_steps(ledger)
+    sold = Counter()
+    for r in trace.sold_stock_age(trace.units_sold(ledger)).collect():
+        sold[r["product_code"]] += r["units_sold"]
+    assert ordered and all(sold[r["product_code"]] == r["sold_qty"] for r in reports.product_totals(steps).collect()
+                           if r["product_code"] in ordered)
+    for as_of in (dt.date(2024, 6, 30), dt.date(2025, 6, 30)):
+        held = Counter()
+        for r in trace.stock_age_on_hand(ledger, as_of).collect():
+            held[r["product_code"]] += r["units_on_hand"]
+        stock = {r["product_code"]: r["stock"] for r in reports.stock_as_of_date(steps, as_of).collect()}
+        assert all(held[p] == stock.get(p, 0) for p in ordered)

@@ -15,7 +15,7 @@ from shelfscan.operators import (allocation, approx, bounds, fifo, naive, planni
                                  running, simulation, trace, whatif)
 from shelfscan.operators.ledger import (availability_ledger, expiry_ledger, fifo_ledger,
                                         production_expiry as expiry_of_production, usable_inputs)
-from shelfscan.plans.storage import output_root, write_table
+from shelfscan.plans.storage import write_result
 from shelfscan.sources.tables import read_inputs, read_table
 
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
@@ -54,13 +54,13 @@ def fifo_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
 def order_fulfilment_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Question 1, written as a table."""
     df = running.order_fulfilment_projection(read_inputs(spark, folder))
-    return write_table(spark, df, output_root(spark, "tables"), "order_fulfilment_projection")
+    return write_result(spark, df, "order_fulfilment_projection")
 
 
 def expiry_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Question 2, written as a table."""
     df = running.expiry_projection(read_inputs(spark, folder))
-    return write_table(spark, df, output_root(spark, "tables"), "expiry_projection")
+    return write_result(spark, df, "expiry_projection")
 
 
 def cumulative_shortfall(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def cumulative_shortfall(spark: SparkSession, folder: str) -> DataFrame:
 def fifo_stock_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Question 3 (exact), written as a table."""
     df = fifo.fifo_stock_projection(read_inputs(spark, folder))
-    return write_table(spark, df, output_root(spark, "tables"), "fifo_stock_projection")
+    return write_result(spark, df, "fifo_stock_projection")
 
 
 def _projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +150,7 @@ def naive_vs_fifo_waste_gap(spark: SparkSession, folder: str) -> DataFrame:
 def product_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per product FIFO totals, written as a table."""
     df = reports.product_totals(_steps(spark, folder))
-    return write_table(spark, df, output_root(spark, "tables"), "product_totals")
+    return write_result(spark, df, "product_totals")
 
 
 def top_waste_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +256,7 @@ def demand_supply_gap_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def projection_invariant_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per product balance-law flags; fails the run if any flag is false."""
     checks = reports.projection_invariants(_projection(spark, folder))
-    checks = write_table(spark, checks, output_root(spark, "tables"), "projection_invariant_check")
+    checks = write_result(spark, checks, "projection_invariant_check")
     reports.assert_invariants(checks)
     return checks
 
@@ -325,7 +325,7 @@ def approx_distinct_products_per_day(spark: SparkSession, folder: str) -> DataFr
 def movement_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Unusable rows with their reason, written as a table."""
     df = quality.movement_quarantine(read_inputs(spark, folder))
-    return write_table(spark, df, output_root(spark, "tables"), "movement_quarantine")
+    return write_result(spark, df, "movement_quarantine")
 
 
 def movement_quality_summary(spark: SparkSession, folder: str) -> DataFrame:

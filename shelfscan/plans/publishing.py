@@ -37,7 +37,7 @@ def projection_run(spark: SparkSession, folder: str, root: str | None = None) ->
     de-duplication and a lost executor never recomputes it. The FIFO projection must pass
     every balance law before anything is published.
     """
-    root = root or output_root(spark, "projection_run")
+    root = root or output_root(spark, "projection_run", folder)
     inputs = read_inputs(spark, folder)
     staged = {"movement_quarantine": stage(quality.movement_quarantine(inputs), root,
                                            "movement_quarantine")}

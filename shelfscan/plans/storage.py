@@ -8,16 +8,29 @@ Earlier versions are kept under `_staging/retired-*` rather than deleted.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscan.session import path_exists, rename_path, shared_dir
+from shelfscan.session import new_output_dir, path_exists, rename_path, shared_dir
 
 
-def output_root(spark: SparkSession, name: str) -> str:
-    """Folder for a job's tables under the shared folder."""
-    return f"{shared_dir(spark)}/{name}"
+def output_root(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a job keeps its tables on the input `folder`: the same place in every session.
+
+    A session's own checkpoint folder is new each time, so the folder named in the settings comes first.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    inputs = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared.rstrip('/')}/{name}-{inputs}"
+
+
+def write_result(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write one run's result to a folder of its own, so that later runs leave it readable."""
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -38,10 +51,10 @@ def publish(spark: SparkSession, staged: str, root: str, name: str) -> str:
     written by an earlier run, so its removal is left to the owner's retention policy.
     """
     target = f"{root}/{name}"
-    retired = None
     if path_exists(spark, target):
         retired = f"{root}/_staging/retired-{name}-{uuid.uuid4().hex[:12]}"
-        rename_path(spark, target, retired)
+        if not rename_path(spark, target, retired):
+            raise RuntimeError(f"could not move {target} aside")
     if not rename_path(spark, staged, target):
         raise RuntimeError(f"could not publish {staged} as {target}")
     return target

@@ -23,6 +23,7 @@ DICTIONARY_BYTES = 112_640
 LEVEL = 3
 # A short text tells little: the share of good labels counts like this many characters of text.
 PRIOR_CHARS = 10
+FOLDS = 3
 
 
 def blocks(data: bytes) -> list[bytes]:
@@ -79,23 +80,28 @@ class QualityModel:
 
 
 def fit(sample: LabelledTexts) -> QualityModel:
-    """Builds the dictionaries from two thirds of the texts and calibrates on the rest.
+    """Builds the dictionaries from all texts and calibrates on each text as if it were new.
 
-    The calibration weighs the classes as often as they occur among all labelled rows. With
-    fewer than three texts of a class, every text scores the share of good labels.
+    For that, every third of the texts is judged by dictionaries built from the other two. The calibration
+    weighs the classes as often as they occur among all labelled rows. With fewer than three texts of a class,
+    every text scores the share of good labels.
     """
     total = max(1, sum(sample.totals.values()))
     share = min(max(sample.totals[1] / total, 1e-3), 1 - 1e-3) if sample.totals[1] else 0.5
     if min(len(t) for t in sample.texts.values()) < 3:
         return QualityModel(b"\n" * 8, b"\n" * 8, np.zeros(1), np.array([share]), share)
-    learn = {v: [t for i, t in enumerate(ts) if i % 3] for v, ts in sample.texts.items()}
-    check = {v: ts[::3] for v, ts in sample.texts.items()}
-    good, bad = _dictionary(learn[1]), _dictionary(learn[0])
-    difference = SizeDifference(good, bad)
-    x = np.array([difference(t) for v in (0, 1) for t in check[v]])
-    y = np.repeat([0.0, 1.0], [len(check[0]), len(check[1])])
-    weight = np.where(y == 1, share / len(check[1]), (1 - share) / len(check[0]))
-    return QualityModel(good, bad, *fit_isotonic(x, y, weight), share)
+    x, y = [], []
+    for third in range(FOLDS):
+        good, bad = (_dictionary([t for i, t in enumerate(sample.texts[v]) if i % FOLDS != third]) for v in (1, 0))
+        difference = SizeDifference(good, bad)
+        for v in (0, 1):
+            new = sample.texts[v][third::FOLDS]
+            x += map(difference, new)
+            y += [v] * len(new)
+    y = np.array(y, dtype=float)
+    weight = np.where(y == 1, share / len(sample.texts[1]), (1 - share) / len(sample.texts[0]))
+    return QualityModel(_dictionary(sample.texts[1]), _dictionary(sample.texts[0]),
+                        *fit_isotonic(np.array(x), y, weight), share)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 6000,

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HELD_OUT_ONE_IN = 5
+# Part of the step to the next pool by which a calibration curve rises within a pool.
+RISE_WITHIN_POOL = 0.05
 
 
 def held_out(doc_id) -> F.Column:
@@ -55,17 +57,21 @@ def sigmoid(x):
 def fit_isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Points of a rising curve from `x` to the share of ones in `y`, for `np.interp`.
 
-    Neighbouring points are pooled while their shares fall. Half a row of each class is added to
-    each pool, so no share reaches 0 or 1.
+    Neighbouring points are pooled while their shares fall. The curve is almost level from a pool's first to its
+    last point, so it rises as steeply as the classes part and still ranks all points. Half a row of each class
+    is added to each pool, so no share reaches 0 or 1.
     """
     order = np.argsort(x, kind="stable")
     unit = weight.sum() / len(x)
-    pools: list[list[float]] = []
+    pools: list[tuple[float, float, float, float]] = []
     for i in order:
-        pools.append([weight[i] * y[i], weight[i], weight[i] * x[i]])
-        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
-            last = pools.pop()
-            pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
-    ones, size, middle = np.array(pools).T
-    shares = (ones + unit / 2) / (size + unit)
-    return middle / size, np.maximum.accumulate(shares)
+        ones, size, low, high = weight[i] * y[i], weight[i], x[i], x[i]
+        while pools and pools[-1][0] * size >= ones * pools[-1][1]:
+            before = pools.pop()
+            ones, size, low = ones + before[0], size + before[1], before[2]
+        pools.append((ones, size, low, high))
+    ones, size, low, high = np.array(pools).T
+    shares = np.maximum.accumulate((ones + unit / 2) / (size + unit))
+    rise = np.diff(shares) * RISE_WITHIN_POOL
+    return np.column_stack([low, high]).ravel(), np.column_stack(
+        [shares - np.append(0, rise), shares + np.append(rise, 0)]).ravel()

@@ -20,3 +20,9 @@ def shuffles(df, capsys) -> int:
 
 def test_projection_moves_rows_once(spark, capsys):
     assert shuffles(fifo.fifo_stock_projection(cupcake_inputs(spark)), capsys) == 1
+
+
+@pytest.mark.parametrize("operator", [
+    bounds.final_lower_bounds])
+def test_bounds_move_rows_once(spark, capsys, operator):
+    assert shuffles(operator(cupcake_inputs(spark)), capsys) == 1

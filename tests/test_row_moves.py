@@ -23,6 +23,6 @@ def test_projection_moves_rows_once(spark, capsys):
 
 
 @pytest.mark.parametrize("operator", [
-    bounds.final_lower_bounds, bounds.fifo_stock_projection_capped])
+    bounds.final_lower_bounds, bounds.lower_bound_trace, bounds.fifo_stock_projection_capped])
 def test_bounds_move_rows_once(spark, capsys, operator):
     assert shuffles(operator(cupcake_inputs(spark)), capsys) == 1

@@ -26,3 +26,8 @@ def test_projection_moves_rows_once(spark, capsys):
     bounds.final_lower_bounds, bounds.lower_bound_trace, bounds.fifo_stock_projection_capped])
 def test_bounds_move_rows_once(spark, capsys, operator):
     assert shuffles(operator(cupcake_inputs(spark)), capsys) == 1
+
+
+def test_invariants_move_rows_once(spark, capsys):
+    projection = fifo.fifo_stock_projection(cupcake_inputs(spark))
+    assert shuffles(reports.projection_invariants(projection), capsys) == 1

@@ -69,9 +69,11 @@ def movement_quality_summary(inputs: Inputs) -> DataFrame:
 
 def unknown_product_movements(inputs: Inputs) -> DataFrame:
     """Usable movement codes matching no product, their volume and the likely product."""
-    usable = usable_movements(inputs)
-    unknown = usable.join(_known(inputs), usable["product_code"] == F.col("known_code"),
-                          "left_anti")
+    # The few unknown codes are found first, so only their rows are compared for repeats.
+    rows = movement_rows(inputs).where(F.col("reason").isNull())
+    codes = rows.select("product_code").distinct()
+    codes = codes.join(_known(inputs), codes["product_code"] == F.col("known_code"), "left_anti")
+    unknown = rows.join(codes, "product_code", "left_semi").dropDuplicates(ROW_COLUMNS)
     per = unknown.groupBy("source_table", "product_code").agg(
         F.count("*").alias("rows"), F.sum("qty").alias("total_qty"))
     cleaned = F.upper(F.regexp_replace("product_code", r"^\s+|\s+$", ""))

@@ -31,3 +31,14 @@ def test_bounds_move_rows_once(spark, capsys, operator):
 def test_invariants_move_rows_once(spark, capsys):
     projection = fifo.fifo_stock_projection(cupcake_inputs(spark))
     assert shuffles(reports.projection_invariants(projection), capsys) == 1
+
+
+def test_only_rows_of_unknown_products_are_compared_for_repeats(spark, capsys):
+    orders = [("a", "o1", 1, d("2024-01-01")), ("A ", "o2", 2, d("2024-01-01")), ("A ", "o2", 2, d("2024-01-01"))]
+    found = quality.unknown_product_movements(make_inputs(spark, products=[("A", None, 1)], orders=orders))
+    assert sorted(map(tuple, found.collect())) == [
+        ("customer_orders", "A ", 1, 2, "A"), ("customer_orders", "a", 1, 1, "A")]
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("recorded_at") < plan.index("LeftSemi")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from shelfscan.operators import fifo, quality, reports, running
 from shelfscan.operators.fifo import FIFO_COLUMNS
 from shelfscan.operators.ledger import fifo_ledger, is_usable, union_all, usable_inputs
+from shelfscan.operators.steps import removing_timelines
 from shelfscan.plans.storage import output_root, publish, stage, write_table
 from shelfscan.session import delete_path, new_output_dir, shared_dir
 from shelfscan.sources.tables import (BAD_LINE, SCHEMAS, Inputs, read_csv, read_damaged_csv, read_inputs,
@@ -39,26 +40,28 @@ def projection_run(spark: SparkSession, folder: str, root: str | None = None) ->
     """
     root = root or output_root(spark, "projection_run", folder)
     inputs = read_inputs(spark, folder)
-    staged = {"movement_quarantine": stage(quality.movement_quarantine(inputs), root,
-                                           "movement_quarantine")}
     usable, usable_paths = {}, []
-    for name, df in usable_inputs(inputs).movements().items():
-        path = stage(df, root, f"usable-{name}")
-        usable_paths.append(path)
-        usable[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
-    u = Inputs(products=inputs.products, **usable)
-    staged["order_fulfilment_projection"] = stage(
-        running.order_fulfilment_projection(u, usable=True), root, "order_fulfilment_projection")
-    staged["expiry_projection"] = stage(running.expiry_projection(u, usable=True), root,
-                                        "expiry_projection")
-    staged["fifo_stock_projection"] = stage(fifo.fifo_stock_projection(u, usable=True), root,
-                                            "fifo_stock_projection")
-    reports.assert_invariants(reports.projection_invariants(
-        spark.read.parquet(staged["fifo_stock_projection"])))
-    for name, path in staged.items():
-        publish(spark, path, root, name)
+    with removing_timelines(spark):
+        staged = {"movement_quarantine": stage(quality.movement_quarantine(inputs), root,
+                                               "movement_quarantine")}
+        for name, df in usable_inputs(inputs).movements().items():
+            path = stage(df, root, f"usable-{name}")
+            usable_paths.append(path)
+            usable[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
+        u = Inputs(products=inputs.products, **usable)
+        staged["order_fulfilment_projection"] = stage(
+            running.order_fulfilment_projection(u, usable=True), root, "order_fulfilment_projection")
+        staged["expiry_projection"] = stage(running.expiry_projection(u, usable=True), root,
+                                            "expiry_projection")
+        staged["fifo_stock_projection"] = stage(fifo.fifo_stock_projection(u, usable=True), root,
+                                                "fifo_stock_projection")
     for path in usable_paths:
         delete_path(spark, path)  # usable rows this run staged for itself
+    with removing_timelines(spark):
+        reports.assert_invariants(reports.projection_invariants(
+            spark.read.parquet(staged["fifo_stock_projection"])))
+    for name, path in staged.items():
+        publish(spark, path, root, name)
     counts = [(name, spark.read.parquet(f"{root}/{name}").count()) for name in PROJECTIONS]
     return spark.createDataFrame(counts, "output_name string, row_count bigint")
 

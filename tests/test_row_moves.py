@@ -42,3 +42,12 @@ def test_only_rows_of_unknown_products_are_compared_for_repeats(spark, capsys):
     found.explain()
     plan = capsys.readouterr().out
     assert 0 < plan.index("recorded_at") < plan.index("LeftSemi")
+
+
+def test_projection_run_leaves_only_its_tables(spark, tmp_path):
+    for name, df in {"products": cupcake_inputs(spark).products, **cupcake_inputs(spark).movements()}.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = shared_dir(spark).removeprefix("file:")
+    before = {f for f in os.listdir(folder) if f.startswith("timeline")}
+    publishing.projection_run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert {f for f in os.listdir(folder) if f.startswith("timeline")} == before

@@ -15,7 +15,7 @@ from shelfscan.functions.expressions import WASTE_PREFIX
 from shelfscan.operators.fifo import EXPIRY_ROWS, ORDER_ROW, project_ledger, project_steps
 from shelfscan.operators.fifo_kernel import NO_DAY
 from shelfscan.operators.reports import row_amounts, stock_as_of_date
-from shelfscan.operators.steps import STEP, TOTALS, in_order, running_total, sliced_rows, so_far, within_step
+from shelfscan.operators.steps import STEP, TOTALS, by_size, in_order, running_total, so_far, within_step
 
 
 def available_to_promise(projection: DataFrame) -> DataFrame:
@@ -57,7 +57,10 @@ def backorder_delivery_dates(ledger: DataFrame) -> DataFrame:
     units were ordered on one day and are delivered on one day, so each day's orders get the short list of
     days on which they are delivered, and each line finds its own in it.
     """
-    rows = sliced_rows(ledger)
+    return by_size(ledger, _completed_lines)
+
+
+def _completed_lines(rows: DataFrame) -> DataFrame:
     steps = _deliveries(rows).where(F.col("day_key") < NO_DAY)
     days = steps.groupBy("product_code", "day_key").agg(
         F.max("rt_ordered").alias("ordered"), F.max("delivered").alias("delivered"))
@@ -105,7 +108,7 @@ def batch_waste_risk(ledger: DataFrame, as_of: dt.date) -> DataFrame:
         "product_code", (F.col("rt_sold") + F.col("rt_waste")).alias("gone"))
     expiries = row_amounts(project_ledger(ledger, keep=("received_date",))).where(
         F.col("sort_order").isin(*EXPIRY_ROWS) & (F.col("received_date") <= day))
-    units = running_total(sliced_rows(expiries), "potential_waste_qty", "last_unit", ties=False).join(gone, "product_code")
+    units = by_size(expiries, lambda rows: running_total(rows, "potential_waste_qty", "last_unit", ties=False)).join(gone, "product_code")
     on_hand = F.greatest(F.lit(0), F.least("potential_waste_qty", F.col("last_unit") - F.col("gone")))
     return units.withColumn("on_hand_qty", on_hand).where("on_hand_qty > 0").select(
         "product_code", F.expr(f"substring(reference_number, {len(WASTE_PREFIX) + 1})").alias("batch_reference"),

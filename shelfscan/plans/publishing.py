@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 from shelfscan.operators import fifo, quality, reports, running
 from shelfscan.operators.fifo import FIFO_COLUMNS
 from shelfscan.operators.ledger import fifo_ledger, is_usable, union_all, usable_inputs
-from shelfscan.operators.steps import removing_timelines
+from shelfscan.operators.steps import bucket_of, gathered, removing_timelines, written
 from shelfscan.plans.storage import output_root, publish, stage, write_table
-from shelfscan.session import delete_path, new_output_dir, shared_dir
+from shelfscan.session import delete_path, new_output_dir
 from shelfscan.sources.tables import (BAD_LINE, SCHEMAS, Inputs, read_csv, read_damaged_csv, read_inputs,
                                       write_csv)
 
@@ -67,7 +67,7 @@ def projection_run(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def _bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64("product_code"), F.lit(n)).cast("int").alias("bucket")
+    return bucket_of(n, "product_code").alias("bucket")
 
 
 def write_projection_table(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -87,30 +87,28 @@ def merge_new_rows(spark: SparkSession, inputs: Inputs, cutoff: dt.datetime, tab
     """Replace, in a stored projection, every product with usable rows recorded after cutoff.
 
     Their rows are recomputed from all input rows; other products keep their stored rows.
-    Only the buckets holding touched products are rewritten (dynamic partition overwrite from
-    a staged copy), so rerunning the merge is idempotent.
+    Only the buckets holding touched products are rewritten. Their new files replace the old ones once all
+    are complete (dynamic partition overwrite), so rerunning the merge is idempotent.
     """
     new = recorded_by(inputs, cutoff, after=True)
     touched = None
     for name, df in new.movements().items():
         codes = df.where(is_usable(name)).select("product_code")
         touched = codes if touched is None else touched.unionByName(codes)
-    touched = touched.distinct().select("product_code", _bucket(buckets))
-    shared_dir(spark)
-    touched = touched.checkpoint(eager=True)
-    if touched.isEmpty():
-        return
-    fresh = fifo.project_ledger(fifo_ledger(inputs).join(touched.select("product_code"),
-                                                         "product_code", "left_semi"))
-    stored = spark.read.parquet(table)
-    kept = (stored.join(touched.select("bucket").distinct(), "bucket", "left_semi")
-            .join(touched.select("product_code"), "product_code", "left_anti"))
-    merged = kept.select(*FIFO_COLUMNS, "bucket").unionByName(
-        fresh.select(*FIFO_COLUMNS, _bucket(buckets)))
-    staging = new_output_dir(spark, "merge-staging")
-    merged.write.partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+    with removing_timelines(spark):
+        # Read back from files, their size is known, and a small list is sent to the rows instead of moving them.
+        touched = written(touched.distinct().select("product_code", _bucket(buckets)))
+        if touched.isEmpty():
+            return
+        fresh = fifo.project_ledger(fifo_ledger(inputs).join(touched.select("product_code"), "product_code", "left_semi"),
+                                    buckets=buckets)
+        stored = spark.read.parquet(table)
+        kept = (stored.join(touched.select("bucket").distinct(), "bucket", "left_semi")
+                .join(touched.select("product_code"), "product_code", "left_anti"))
+        merged = gathered(kept.select(*FIFO_COLUMNS, "bucket")).unionByName(
+            fresh.select(*FIFO_COLUMNS, _bucket(buckets)))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
 
 
 def incremental_projection_merge(spark: SparkSession, folder: str,
@@ -118,7 +116,8 @@ def incremental_projection_merge(spark: SparkSession, folder: str,
     """Store the projection as known at `cutoff`, then merge the later rows into it."""
     inputs = read_inputs(spark, folder)
     table = new_output_dir(spark, "incremental_projection")
-    write_projection_table(fifo.fifo_stock_projection(recorded_by(inputs, cutoff)), table)
+    with removing_timelines(spark):
+        write_projection_table(fifo.fifo_stock_projection(recorded_by(inputs, cutoff), buckets=DEFAULT_BUCKETS), table)
     merge_new_rows(spark, inputs, cutoff, table)
     return spark.read.parquet(table).select(*FIFO_COLUMNS)
 

@@ -28,6 +28,15 @@ def test_bounds_move_rows_once(spark, capsys, operator):
     assert shuffles(operator(cupcake_inputs(spark)), capsys) == 1
 
 
+@pytest.mark.parametrize("operator", [
+    bounds.final_lower_bounds, bounds.lower_bound_trace, bounds.fifo_stock_projection_capped, bounds.convergence_depth])
+def test_bounds_keep_no_product_in_windows(spark, capsys, operator):
+    capsys.readouterr()
+    operator(cupcake_inputs(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Window" not in plan and "FlatMapGroups" not in plan
+
+
 def test_invariants_move_rows_once(spark, capsys):
     projection = fifo.fifo_stock_projection(cupcake_inputs(spark))
     assert shuffles(reports.projection_invariants(projection), capsys) == 1

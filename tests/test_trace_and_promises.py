@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from builders import T0, cupcake_inputs, make_inputs
-from shelfscan.operators import fifo, promises, reports, simulation, trace
+from shelfscan.operators import fifo, promises, reports, simulation, steps, trace
 from shelfscan.operators.ledger import fifo_ledger, usable_inputs
 from shelfscan.sources.tables import read_inputs
 from test_planning import by_product, project
@@ -57,6 +57,18 @@ def test_each_delivery_is_traced_to_its_batch(ledger, rows_per_chunk):
     assert Counter(map(tuple, trace.batch_order_trace(ledger, rows_per_chunk).collect())) == expected
 
 
+def test_deliveries_of_busy_products_are_traced_in_chunks(ledger, monkeypatch):
+    monkeypatch.setattr(steps, "ROWS_PER_SLICE", 40)
+    assert 0 < ledger.groupBy("product_code").count().where("count > 60").count() < 6
+    expected = Counter((p, *row) for p, own in by_product(ledger).items() for row in serve(own))
+    assert Counter(map(tuple, trace.batch_order_trace(ledger, 5).collect())) == expected
+
+
+def test_most_products_are_traced_without_comparing_chunks(ledger, monkeypatch):
+    monkeypatch.setattr(trace, "carry_forward", None)
+    assert trace.batch_order_trace(ledger).count() > 0
+
+
 def test_ages_follow_from_the_deliveries(ledger):
     rows = by_product(ledger)
     expected = Counter()

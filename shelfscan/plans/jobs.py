@@ -15,6 +15,7 @@ from shelfscan.operators import (allocation, approx, bounds, fifo, naive, planni
                                  running, simulation, trace, whatif)
 from shelfscan.operators.ledger import (availability_ledger, expiry_ledger, fifo_ledger,
                                         production_expiry as expiry_of_production, usable_inputs)
+from shelfscan.operators.steps import stored_ledger
 from shelfscan.plans.storage import write_result
 from shelfscan.sources.tables import read_inputs, read_table
 
@@ -109,9 +110,9 @@ def round_convergence_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def capped_vs_exact_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose capped and exact projections end with different bounds."""
-    inputs = read_inputs(spark, folder)
-    capped = reports.product_totals(bounds.fifo_stock_projection_capped(inputs))
-    exact = reports.product_totals(fifo.project_steps(fifo_ledger(inputs)))
+    ledger = stored_ledger(fifo_ledger(read_inputs(spark, folder)))
+    capped = reports.product_totals(bounds.fifo_stock_projection_capped(ledger=ledger))
+    exact = reports.product_totals(fifo.project_steps(ledger))
     c, e = capped.alias("c"), exact.alias("e")
     joined = c.join(e, "product_code")
     return joined.where((F.col("c.missed_sales_qty") != F.col("e.missed_sales_qty"))

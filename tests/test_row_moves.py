@@ -7,7 +7,7 @@ import os
 import pytest
 
 from shelfscan.operators import bounds, fifo, quality, reports
-from shelfscan.plans import publishing
+from shelfscan.plans import jobs, publishing
 from shelfscan.session import shared_dir
 from tests.builders import cupcake_inputs, d, make_inputs
 
@@ -37,6 +37,14 @@ def test_bounds_keep_no_product_in_windows(spark, capsys, operator):
     assert "MapInArrow" in plan and "Window" not in plan and "FlatMapGroups" not in plan
 
 
+def test_capped_and_exact_projection_share_one_ledger(spark, tmp_path):
+    for name, df in {"products": cupcake_inputs(spark).products, **cupcake_inputs(spark).movements()}.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    gap = jobs.capped_vs_exact_gap(spark, str(tmp_path))
+    assert not [f for f in gap.inputFiles() if str(tmp_path) in f]
+    assert gap.count() == 0
+
+
 def test_invariants_move_rows_once(spark, capsys):
     projection = fifo.fifo_stock_projection(cupcake_inputs(spark))
     assert shuffles(reports.projection_invariants(projection), capsys) == 1

@@ -10,12 +10,16 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfscan.functions.expressions import WASTE_PREFIX
+from shelfscan.operators import products_kernel
 from shelfscan.operators.fifo import EXPIRY_ROWS, ORDER_ROW, project_ledger, project_steps
 from shelfscan.operators.fifo_kernel import NO_DAY
 from shelfscan.operators.reports import row_amounts, stock_as_of_date
 from shelfscan.operators.steps import STEP, TOTALS, by_size, in_order, running_total, so_far, within_step
+from shelfscan.session import ship_package
 
 
 def available_to_promise(projection: DataFrame) -> DataFrame:
@@ -55,9 +59,25 @@ def backorder_delivery_dates(ledger: DataFrame) -> DataFrame:
 
     Orders and deliveries are two rows of marks on one line of units. Between two neighbouring marks all
     units were ordered on one day and are delivered on one day, so each day's orders get the short list of
-    days on which they are delivered, and each line finds its own in it.
+    days on which they are delivered, and each line finds its own in it. That serves busy products; in others,
+    the lines are followed in order.
     """
-    return by_size(ledger, _completed_lines)
+    return by_size(ledger, _completed_in_order, _completed_lines)
+
+
+def _completed_in_order(rows: DataFrame) -> DataFrame:
+    """The lines of products that fit into a task: their rows are sorted once and followed in numpy."""
+    ship_package(rows.sparkSession)
+    schema = T.StructType([
+        T.StructField("product_code", T.StringType()), T.StructField("customer_order_number", T.StringType()),
+        T.StructField("delivery_date", T.DateType()), *[
+            T.StructField(c, T.LongType()) for c in ("ordered_qty", "on_time_qty", "delivered_qty")],
+        T.StructField("completed_date", T.DateType()), T.StructField("days_late", T.IntegerType())])
+    arrow = to_arrow_schema(schema)
+    measure = sum((F.col(c) for c in TOTALS), F.lit(0))
+    return (rows.where(F.col("day_key") < NO_DAY).select("product_code", "day_key", "sort_order", "reference_number", *TOTALS)
+            .sortWithinPartitions("product_code", "day_key", "sort_order", "reference_number", measure)
+            .mapInArrow(lambda batches: products_kernel.completed_orders(batches, arrow), schema))
 
 
 def _completed_lines(rows: DataFrame) -> DataFrame:

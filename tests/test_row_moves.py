@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from shelfscan.operators import bounds, fifo, quality, reports
+from shelfscan.operators import bounds, fifo, planning, quality, reports
+from shelfscan.operators.ledger import fifo_ledger
 from shelfscan.plans import jobs, publishing
 from shelfscan.session import shared_dir
 from tests.builders import cupcake_inputs, d, make_inputs
@@ -28,6 +29,14 @@ def test_bounds_move_rows_once(spark, capsys, operator):
     assert shuffles(operator(cupcake_inputs(spark)), capsys) == 1
 
 
+def test_back_orders_move_and_sort_rows_once(spark, capsys):
+    lines = planning.backorder_delivery_dates(fifo_ledger(cupcake_inputs(spark)))
+    assert shuffles(lines, capsys) == 1
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("- Sort ") == 1 and "Window" not in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("operator", [
     bounds.final_lower_bounds, bounds.lower_bound_trace, bounds.fifo_stock_projection_capped, bounds.convergence_depth])
 def test_bounds_keep_no_product_in_windows(spark, capsys, operator):

Promise most products' orders in one pass

Symptom: order_promises read 4.1 million rows for 0.5 million orders, and ran out of disk with ten times the rows.
Evidence: all orders were cut into ranges and stored a second time, then read again for each join that passes earlier orders on from chunk to chunk, though only products with over 200,000 orders need chunks.
Fix: orders of other products meet their goods after one shuffle. Only busy products are cut into chunks, whose daily totals are stored once.
Effect: at 1 GB of input CPU 2975 -> 2248 s, shuffle 9.21 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 6.17 GB, longest task 48 -> 42 s, peak JVM execution memory of a task 805 -> 537 MB; at 6 GB of input CPU 15130 -> 11936 s, shuffle 59.05 -> 35.93 GB, spill 0.13 -> 0.13 GB, read 32.69 -> 36.94 GB, longest task 51 -> 45 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2581 -> 2236 s, shuffle 8.50 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 6.13 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 839 -> 537 MB.

@@ -23,6 +23,9 @@ ROWS_PER_CHUNK = 200_000
 
 BOOKING_ORDER = ["recorded_at", "customer_order_number", "delivery_date", "qty"]
 
+PROMISE_SCHEMA = ("product_code string, customer_order_number string, delivery_date date, recorded_at timestamp, "
+                  "ordered_qty long, promised_qty long")
+
 
 def promise_in_turn(produced: np.ndarray, expired: np.ndarray, booked: np.ndarray, days: np.ndarray,
                     wanted: np.ndarray) -> np.ndarray:
@@ -70,17 +73,37 @@ def order_promises(ledger: DataFrame, orders: DataFrame, rows_per_chunk: int = R
     `orders` are the usable customer orders, `ledger` the `fifo_ledger` with their products' goods. A promise is
     the largest that can be kept next to all earlier ones.
     """
-    spark = ledger.sparkSession
-    ship_package(spark)
+    ship_package(ledger.sparkSession)
     orders = written(orders.select("product_code", *BOOKING_ORDER))
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(orders.count() / rows_per_chunk))
+    goods = keyed_rows(ledger.where(F.col("sort_order") != ORDER_ROW)).groupBy("product_code", "day_key").agg(
+        F.sum("produced_qty").alias("produced"), F.sum("potential_waste_qty").alias("expired"))
+    busy = dict(orders.groupBy("product_code").count().where(F.col("count") > rows_per_chunk).collect())
+    if not busy:
+        return _promise_whole(orders, goods)
+    goods = written(goods)
+    chunks = math.ceil(sum(busy.values()) / rows_per_chunk)
+    is_busy = F.col("product_code").isin(list(busy))
+    return _promise_whole(orders.where(~is_busy), goods.where(~is_busy)).unionByName(
+        _promise_in_chunks(orders.where(is_busy), goods.where(is_busy), chunks))
+
+
+def _promise_whole(orders: DataFrame, goods: DataFrame) -> DataFrame:
+    """The promises for products whose orders fit into one chunk."""
+    by_day = goods.withColumn("booked", F.lit(0).cast("long"))
+    return orders.groupBy("product_code").cogroup(by_day.groupBy("product_code")).applyInArrow(
+        _promise_chunk, PROMISE_SCHEMA)
+
+
+def _promise_in_chunks(orders: DataFrame, goods: DataFrame, least: int) -> DataFrame:
+    """The promises for busy products, whose orders are cut into `least` chunks or more."""
+    parts = max(orders.sparkSession.sparkContext.defaultParallelism, least)
     # Written once, so that a lost executor can't move an order to another chunk.
     chunked = written(orders.repartitionByRange(parts, "product_code", *BOOKING_ORDER).withColumn(
         "chunk", F.spark_partition_id()))
 
     zero = F.lit(0).cast("long")
-    ordered = chunked.groupBy("product_code", "chunk", F.unix_date("delivery_date").alias("day_key")).agg(
-        F.sum("qty").alias("qty"))
+    ordered = written(chunked.groupBy("product_code", "chunk", F.unix_date("delivery_date").alias("day_key")).agg(
+        F.sum("qty").alias("qty")))
     chunks = ordered.select("product_code", "chunk").distinct()
     # Every chunk needs each day that its product has orders on, also those without one of its own.
     earlier = Window.partitionBy("product_code", "day_key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,11 +111,6 @@ def order_promises(ledger: DataFrame, orders: DataFrame, rows_per_chunk: int = R
         ordered, ["product_code", "chunk", "day_key"], "left").select(
         "product_code", "chunk", "day_key", zero.alias("produced"), zero.alias("expired"),
         F.coalesce(F.sum("qty").over(earlier), zero).alias("booked"))
-    goods = keyed_rows(ledger.where(F.col("sort_order") != ORDER_ROW)).groupBy("product_code", "day_key").agg(
-        F.sum("produced_qty").alias("produced"), F.sum("potential_waste_qty").alias("expired")).join(
-        chunks, "product_code").withColumn("booked", zero)
-    # New keys: those of `chunked` would be ambiguous in the join with itself.
-    by_day = booked.unionByName(goods).withColumnsRenamed({"product_code": "product", "chunk": "part"})
-    return chunked.groupBy("product_code", "chunk").cogroup(by_day.groupBy("product", "part")).applyInArrow(
-        _promise_chunk, "product_code string, customer_order_number string, delivery_date date, recorded_at timestamp, "
-                        "ordered_qty long, promised_qty long")
+    by_day = booked.unionByName(goods.join(chunks, "product_code").withColumn("booked", zero))
+    return chunked.groupBy("product_code", "chunk").cogroup(by_day.groupBy("product_code", "chunk")).applyInArrow(
+        _promise_chunk, PROMISE_SCHEMA)

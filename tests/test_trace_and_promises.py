@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from builders import T0, cupcake_inputs, make_inputs
+from builders import T0, cupcake_inputs, d, make_inputs
 from shelfscan.operators import fifo, promises, reports, simulation, steps, trace
 from shelfscan.operators.ledger import fifo_ledger, usable_inputs
 from shelfscan.sources.tables import read_inputs
@@ -130,6 +130,21 @@ def test_whoever_books_first_is_promised_most(ledger, inputs, rows_per_chunk):
     assert promised == Counter({r["product_code"]: r["sold_qty"] for r in totals})
 
 
+def test_most_promises_need_no_chunks(spark, capsys):
+    # Made-up goods and orders: "a" has both, "b" only goods and "c" only orders.
+    inputs = make_inputs(
+        spark, stock=[(p, "s1", 5, d("2024-01-01"), None) for p in "ab"],
+        orders=[("a", "o1", 3, d("2024-01-02")), ("a", "o2", 3, d("2024-01-02")), ("c", "o3", 1, d("2024-01-02"))])
+    found = promises.order_promises(fifo_ledger(inputs), inputs.customer_orders)
+    capsys.readouterr()
+    found.explain()
+    # The stored orders are read once and not compared with other chunks.
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Window" not in plan
+    assert {(r["product_code"], r["customer_order_number"]): r["promised_qty"] for r in found.collect()} == {
+        ("a", "o1"): 3, ("a", "o2"): 2, ("c", "o3"): 0}
+
+
 def test_runs_are_cut_as_far_as_all_orders_allow(ledger):
     expected = Counter()
     for product, own in by_product(ledger).items():
